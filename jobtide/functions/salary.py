@@ -14,7 +14,7 @@ stored, so parsing runs on the accented text before any folding.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import clean_field, strip_whitespace, tokens
@@ -74,87 +74,133 @@ def _first_token(c: Column) -> Column:
     return F.try_element_at(tokens(c), F.lit(1))
 
 
-def _range_parts(body: Column) -> tuple[Column, Column]:
-    parts = F.split(body, " - ", -1)
-    return F.try_element_at(parts, F.lit(1)), F.try_element_at(parts, F.lit(2))
+def _pieces(s: Column) -> dict[str, Column]:
+    """Token lists and range parts of the cleaned text (commas removed).
 
-
-def salary_topcv(salary: Column) -> Column:
-    """topcv (and vietnamworks): "Tới X ..." sets the maximum; "X - Y ..." sets both."""
-    s = clean_field(salary)
+    ``label_*`` read only the part after the first colon, for careerviet's
+    "Lương: ..." text.
+    """
     body = F.regexp_replace(s, ",", "")
-    is_usd = s.contains(USD)
-    up_to = s.startswith(UP_TO_TOPCV)
-    ranged = s.contains("-")
-    up_to_max = _to_monthly(amount(F.try_element_at(tokens(body), F.lit(2))), is_usd)
-    left, right = _range_parts(body)
-    range_min = _to_vnd(amount(left), is_usd)
-    range_max = _to_vnd(amount(_first_token(right)), is_usd)
-    error = (up_to & up_to_max.isNull()) | (ranged & (range_min.isNull() | range_max.isNull()))
+    labelled = F.regexp_replace(F.try_element_at(F.split(s, ":", -1), F.lit(2)), ",", "")
+    return {
+        "toks": tokens(body),
+        "parts": F.split(body, " - ", -1),
+        "label_toks": tokens(labelled),
+        "label_parts": F.split(labelled, " - ", -1),
+    }
+
+
+def _part(parts: Column, i: int) -> Column:
+    return F.try_element_at(parts, F.lit(i))
+
+
+def _amounts(p: dict[str, Column]) -> dict[str, Column]:
+    """Every amount any rule may read, as double or NULL when not a plain number."""
+    toks, parts, ltoks, lparts = p["toks"], p["parts"], p["label_toks"], p["label_parts"]
+    return {
+        "tok1": amount(F.try_element_at(toks, F.lit(2))),
+        "single": amount(
+            F.when(F.size(toks) == 2, F.try_element_at(toks, F.lit(1))).otherwise(F.try_element_at(toks, F.lit(2)))
+        ),
+        "left": amount(_part(parts, 1)),
+        "left0": amount(_first_token(_part(parts, 1))),
+        "right0": amount(_first_token(_part(parts, 2))),
+        "label_tok1": amount(F.try_element_at(ltoks, F.lit(2))),
+        "label_tok2": amount(F.try_element_at(ltoks, F.lit(3))),
+        "label_left": amount(_part(lparts, 1)),
+        "label_left0": amount(_first_token(_part(lparts, 1))),
+        "label_right0": amount(_first_token(_part(lparts, 2))),
+    }
+
+
+def _flags(s: Column) -> dict[str, Column]:
+    return {
+        "usd": s.contains(USD),
+        "ranged": s.contains("-"),
+        "up_to": s.startswith(UP_TO_TOPCV),
+        "million": s.contains(MILLION),
+        "above": s.contains(ABOVE),
+        "up_to_label": s.contains(UP_TO_CAREERVIET),
+        "million_short": s.contains(MILLION_SHORT),
+    }
+
+
+def _topcv_rules(a: dict[str, Column], f: dict[str, Column]) -> Column:
+    usd, up_to, ranged = f["usd"], f["up_to"], f["ranged"]
+    up_to_max = _to_monthly(a["tok1"], usd)
+    range_min = _to_vnd(a["left"], usd)
+    range_max = _to_vnd(a["right0"], usd)
+    error = (up_to & a["tok1"].isNull()) | (ranged & (a["left"].isNull() | a["right0"].isNull()))
     min_v = F.when(ranged, range_min).otherwise(F.lit(0.0))
     max_v = F.when(ranged, range_max).when(up_to, up_to_max).otherwise(F.lit(0.0))
     return _result(min_v, max_v, error)
 
 
-def salary_careerlink(salary: Column) -> Column:
-    """careerlink: "X triệu" / "Trên X triệu" set the maximum; "X u - Y u" sets both."""
-    s = clean_field(salary)
-    body = F.regexp_replace(s, ",", "")
-    toks = tokens(body)
-    is_usd = s.contains(USD)
-    single = s.contains(MILLION) & ~s.contains("-")
-    ranged = s.contains("-")
-    single_text = F.when(F.size(toks) == 2, F.try_element_at(toks, F.lit(1))).otherwise(
-        F.try_element_at(toks, F.lit(2))
-    )
-    single_max = _to_monthly(amount(single_text), is_usd)
-    left, right = _range_parts(body)
-    range_min = _to_vnd(amount(_first_token(left)), is_usd)
-    range_max = _to_vnd(amount(_first_token(right)), is_usd)
-    error = (single & single_max.isNull()) | (ranged & (range_min.isNull() | range_max.isNull()))
-    min_v = F.when(ranged, range_min).otherwise(F.lit(0.0))
-    max_v = F.when(ranged, range_max).when(single, single_max).otherwise(F.lit(0.0))
+def _careerlink_rules(a: dict[str, Column], f: dict[str, Column]) -> Column:
+    usd, ranged = f["usd"], f["ranged"]
+    single = f["million"] & ~ranged
+    single_max = _to_monthly(a["single"], usd)
+    error = (single & a["single"].isNull()) | (ranged & (a["left0"].isNull() | a["right0"].isNull()))
+    min_v = F.when(ranged, _to_vnd(a["left0"], usd)).otherwise(F.lit(0.0))
+    max_v = F.when(ranged, _to_vnd(a["right0"], usd)).when(single, single_max).otherwise(F.lit(0.0))
     return _result(min_v, max_v, error)
 
 
-def salary_careerviet(salary: Column) -> Column:
-    """careerviet: labelled text "Lương: ..."; only the part after the label is read."""
-    s = clean_field(salary)
-    body = F.regexp_replace(F.try_element_at(F.split(s, ":", -1), F.lit(2)), ",", "")
-    toks = tokens(body)
-    is_usd = s.contains(USD)
-    ranged = s.contains("-")
-    above = s.contains(ABOVE) & ~ranged
-    up_to = s.contains(UP_TO_CAREERVIET)
-    vnd_range = ranged & s.contains(MILLION_SHORT)
-    usd_range = ranged & is_usd
-    above_max = _to_monthly(amount(F.try_element_at(toks, F.lit(2))), is_usd)
-    up_to_max = _to_monthly(amount(F.try_element_at(toks, F.lit(3))), is_usd)
-    left, right = _range_parts(body)
-    vnd_min = amount(_first_token(left))
-    vnd_max = amount(_first_token(right))
-    usd_min = amount(left) * F.lit(USD_TO_MILLION_VND)
-    usd_max = vnd_max * F.lit(USD_TO_MILLION_VND)
+def _careerviet_rules(a: dict[str, Column], f: dict[str, Column]) -> Column:
+    usd, ranged = f["usd"], f["ranged"]
+    above = f["above"] & ~ranged
+    up_to = f["up_to_label"]
+    vnd_range = ranged & f["million_short"]
+    usd_range = ranged & usd
+    rate = F.lit(USD_TO_MILLION_VND)
     error = (
-        (above & above_max.isNull())
-        | (up_to & up_to_max.isNull())
-        | (vnd_range & (vnd_min.isNull() | vnd_max.isNull()))
-        | (usd_range & (usd_min.isNull() | usd_max.isNull()))
+        (above & a["label_tok1"].isNull())
+        | (up_to & a["label_tok2"].isNull())
+        | (vnd_range & (a["label_left0"].isNull() | a["label_right0"].isNull()))
+        | (usd_range & (a["label_left"].isNull() | a["label_right0"].isNull()))
+    )
+    min_v = (
+        F.when(usd_range, a["label_left"] * rate)
+        .when(vnd_range, a["label_left0"])
+        .otherwise(F.lit(0.0))
     )
-    min_v = F.when(usd_range, usd_min).when(vnd_range, vnd_min).otherwise(F.lit(0.0))
     max_v = (
-        F.when(usd_range, usd_max)
-        .when(vnd_range, vnd_max)
-        .when(up_to, up_to_max)
-        .when(above, above_max)
+        F.when(usd_range, a["label_right0"] * rate)
+        .when(vnd_range, a["label_right0"])
+        .when(up_to, _to_monthly(a["label_tok2"], usd))
+        .when(above, _to_monthly(a["label_tok1"], usd))
         .otherwise(F.lit(0.0))
     )
     return _result(min_v, max_v, error)
 
 
+def _zero() -> Column:
+    return _result(F.lit(0.0), F.lit(0.0), F.lit(False))
+
+
+def _inline(salary: Column) -> tuple[dict[str, Column], dict[str, Column]]:
+    s = clean_field(salary)
+    return _amounts(_pieces(s)), _flags(s)
+
+
+def salary_topcv(salary: Column) -> Column:
+    """topcv (and vietnamworks): "Tới X ..." sets the maximum; "X - Y ..." sets both."""
+    return _topcv_rules(*_inline(salary))
+
+
+def salary_careerlink(salary: Column) -> Column:
+    """careerlink: "X triệu" / "Trên X triệu" set the maximum; "X u - Y u" sets both."""
+    return _careerlink_rules(*_inline(salary))
+
+
+def salary_careerviet(salary: Column) -> Column:
+    """careerviet: labelled text "Lương: ..."; only the part after the label is read."""
+    return _careerviet_rules(*_inline(salary))
+
+
 def salary_itviec(salary: Column) -> Column:
     """itviec hides pay behind a sign-in, so its text is discarded: always 0, 0."""
-    return _result(F.lit(0.0), F.lit(0.0), F.lit(False))
+    return _zero()
 
 
 def salary_vietnamworks(salary: Column) -> Column:
@@ -162,18 +208,43 @@ def salary_vietnamworks(salary: Column) -> Column:
     return salary_topcv(salary)
 
 
-def salary_for_board(source: Column, salary: Column) -> Column:
-    """Dispatch on the board name; an unknown board gets 0, 0 without error."""
+def _dispatch(source: Column, a: dict[str, Column], f: dict[str, Column]) -> Column:
     return (
-        F.when(source == "topcv", salary_topcv(salary))
-        .when(source == "careerlink", salary_careerlink(salary))
-        .when(source == "careerviet", salary_careerviet(salary))
-        .when(source == "itviec", salary_itviec(salary))
-        .when(source == "vietnamworks", salary_vietnamworks(salary))
-        .otherwise(_result(F.lit(0.0), F.lit(0.0), F.lit(False)))
+        F.when(source.isin("topcv", "vietnamworks"), _topcv_rules(a, f))
+        .when(source == "careerlink", _careerlink_rules(a, f))
+        .when(source == "careerviet", _careerviet_rules(a, f))
+        .otherwise(_zero())
     )
 
 
+def salary_for_board(source: Column, salary: Column) -> Column:
+    """Dispatch on the board name; an unknown board gets 0, 0 without error."""
+    return _dispatch(source, *_inline(salary))
+
+
+def with_salary(df: DataFrame, source: str = "source", salary: str = "salary", out: str = "_pay") -> DataFrame:
+    """Add the parsed pay struct as ``out``, for cards of any board.
+
+    Parsing runs in stages -- cleaned text, token lists, candidate amounts,
+    rules -- each its own projection referencing the previous one by name, so
+    every regex runs once per row and no generated method outgrows the JVM's
+    limit on method size.
+    """
+    text = "_salary_text"
+    staged = df.withColumn(text, clean_field(F.col(salary)))
+    pieces = _pieces(F.col(text))
+    staged = staged.withColumns({f"_salary_{k}": v for k, v in pieces.items()})
+    refs = {k: F.col(f"_salary_{k}") for k in pieces}
+    amounts = _amounts(refs)
+    flags = _flags(F.col(text))
+    staged = staged.withColumns({f"_amount_{k}": v for k, v in amounts.items()})
+    staged = staged.withColumns({f"_flag_{k}": v for k, v in flags.items()})
+    a = {k: F.col(f"_amount_{k}") for k in amounts}
+    f = {k: F.col(f"_flag_{k}") for k in flags}
+    temp = [text, *[f"_salary_{k}" for k in pieces], *[f"_amount_{k}" for k in amounts], *[f"_flag_{k}" for k in flags]]
+    return staged.withColumn(out, _dispatch(F.col(source), a, f)).drop(*temp)
+
+
 def parse_experience(exp: Column) -> Column:
     """Years of experience from topcv text: the token before "năm", else 0.
 

@@ -1,12 +1,13 @@
 """Upserting report rows into the daily snapshot tables.
 
-A snapshot table is Parquet partitioned by ``query_date``.  An upsert for one
-processing date touches only that date's partition: it reads the partition
-(partition pruning), replaces the rows whose key arrives again, adds new keys
-with fresh ids and writes the partition back with dynamic partition
-overwrite, leaving every other date as it was.  Keys match null-safely.
-Replaying the same rows finds every key present and rewrites the partition
-unchanged, so the upsert is idempotent.  One writer per table at a time.
+A snapshot table is Parquet partitioned by the month of ``query_date``.  An
+upsert for one processing date touches only that month's partition: it reads
+the partition (partition pruning), replaces the processing date's rows whose
+key arrives again, adds new keys with fresh ids, and writes the month back
+with dynamic partition overwrite, leaving every other month as it was.  Keys
+match null-safely.  Replaying the same rows finds every key present and
+rewrites the partition unchanged, so the upsert is idempotent.  One writer
+per table at a time.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from jobtide.operators.ids import assign_ids
 from jobtide.operators.snapshots import MEASURES, TARGET_KEYS
 
 SNAPSHOT_TABLES = {"address": "address_snapshots", "source": "source_snapshots", "exp": "exp_snapshots"}
+PARTITION_COLUMN = "query_month"
 
 
 def snapshot_columns(target: str) -> list[str]:
@@ -40,18 +42,33 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def _write(df: DataFrame, path: str, target: str, mode: str) -> None:
+    (
+        df.select(*snapshot_columns(target))
+        .withColumn(PARTITION_COLUMN, F.trunc("query_date", "month"))
+        .sortWithinPartitions(PARTITION_COLUMN, "query_date", "id")
+        .write.mode(mode)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(PARTITION_COLUMN)
+        .parquet(path)
+    )
+
+
 def ensure_table(spark: SparkSession, path: str, target: str, seed: DataFrame | None = None) -> None:
     """Create the snapshot table at ``path`` if missing, from ``seed`` if given."""
     if _exists(spark, path):
         return
-    cols = snapshot_columns(target)
     if seed is None:
         seed = spark.createDataFrame([], snapshot_schema(target))
-    seed.select(*cols).write.mode("overwrite").partitionBy("query_date").parquet(path)
+    _write(seed, path, target, "append")
+
+
+def _table(spark: SparkSession, path: str, target: str) -> DataFrame:
+    return spark.read.schema(f"{snapshot_schema(target)}, {PARTITION_COLUMN} date").parquet(path)
 
 
 def read_snapshots(spark: SparkSession, path: str, target: str) -> DataFrame:
-    return spark.read.schema(snapshot_schema(target)).parquet(path).select(*snapshot_columns(target))
+    return _table(spark, path, target).select(*snapshot_columns(target))
 
 
 def upsert_snapshots(
@@ -67,18 +84,20 @@ def upsert_snapshots(
     key, kind = TARGET_KEYS[target]
     day = F.lit(run_date).cast("date")
     incoming = latest.select(F.col("dim").cast(kind).alias(key), *MEASURES)
-    table = read_snapshots(spark, path, target)
-    current = table.where(F.col("query_date") == day)
+    table = _table(spark, path, target)
+    month = table.where(F.col(PARTITION_COLUMN) == F.trunc(day, "month")).select(*snapshot_columns(target))
+    month = month.checkpoint(eager=True)
+    current = month.where(F.col("query_date") == day)
+    other_days = month.where(~F.col("query_date").eqNullSafe(day))
 
+    same_key = F.col(f"c.{key}").eqNullSafe(F.col(f"i.{key}"))
     matched_ids = (
         current.alias("c")
-        .join(incoming.alias("i"), F.col(f"c.{key}").eqNullSafe(F.col(f"i.{key}")))
+        .join(incoming.alias("i"), same_key)
         .groupBy(F.col(f"i.{key}").alias(key))
         .agg(F.min(F.col("c.id")).alias("id"))
     )
-    kept = current.alias("c").join(
-        incoming.alias("i"), F.col(f"c.{key}").eqNullSafe(F.col(f"i.{key}")), "left_anti"
-    )
+    kept = current.alias("c").join(incoming.alias("i"), same_key, "left_anti")
     with_old_ids = incoming.alias("i").join(
         matched_ids.alias("m"), F.col(f"i.{key}").eqNullSafe(F.col(f"m.{key}")), "left"
     ).select(F.col("m.id").alias("id"), F.col(f"i.{key}").alias(key), *[F.col(f"i.{m}") for m in MEASURES])
@@ -88,17 +107,11 @@ def upsert_snapshots(
         with_old_ids.where(F.col("id").isNull()).drop("id"), int(max_id), order_by=[F.col(key).asc_nulls_first()]
     )
     replaced = with_old_ids.where(F.col("id").isNotNull())
-
-    new_day = (
-        kept.select(*snapshot_columns(target))
-        .unionByName(replaced.withColumn("query_date", day).select(*snapshot_columns(target)))
-        .unionByName(fresh.withColumn("query_date", day).select(*snapshot_columns(target)))
-    )
-    # Materialise before writing: the partition being replaced is also an input.
-    new_day = new_day.checkpoint(eager=True)
-    (
-        new_day.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("query_date")
-        .parquet(path)
+    cols = snapshot_columns(target)
+    new_month = (
+        other_days.select(*cols)
+        .unionByName(kept.select(*cols))
+        .unionByName(replaced.withColumn("query_date", day).select(*cols))
+        .unionByName(fresh.withColumn("query_date", day).select(*cols))
     )
+    _write(new_month, path, target, "overwrite")
