@@ -116,6 +116,16 @@ FROM ({_EXPLODED_SQL}) GROUP BY final_exp
 """
 
 
+ALL_REPORTS_SQL = f"""
+SELECT 'address' AS report, address_cleaned AS dim, min_salary, max_salary, avg_salary, total_jobs
+FROM ({ADDRESS_REPORT_SQL})
+UNION ALL
+SELECT 'source', source, min_salary, max_salary, avg_salary, total_jobs FROM ({SOURCE_REPORT_SQL})
+UNION ALL
+SELECT 'exp', CAST(final_exp AS VARCHAR), min_salary, max_salary, avg_salary, total_jobs FROM ({EXP_REPORT_SQL})
+"""
+
+
 def report_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three reports encoded as report-topic messages (topic, JSON value)."""
     exploded = _exploded(spark, data_dir)
