@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.errors import AnalysisException
 
 from jobtide.operators.ids import assign_ids
 from jobtide.operators.snapshots import MEASURES, TARGET_KEYS
