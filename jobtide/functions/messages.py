@@ -10,7 +10,7 @@ Spark's native expressions.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The eight fields of a posting message, in the order the producer writes them.
@@ -58,56 +58,76 @@ def is_object(parsed: Column) -> Column:
     return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
 
 
-def _typed_field(parsed: Column, name: str, kind: str) -> tuple[Column, Column, Column]:
-    """(value, present, well_typed) for one field of a parsed object."""
-    path = f"$.{name}"
-    raw = F.try_variant_get(parsed, path, "variant")
-    jtype = F.schema_of_variant(raw)
-    present = raw.isNotNull()
-    is_null = jtype == "VOID"
+def _typed(raw: Column, jtype: Column, kind: str) -> Column:
+    """A field's value if its JSON type fits ``kind``, else NULL."""
     if kind == "string":
-        ok = jtype == "STRING"
-        value = F.when(ok, F.try_variant_get(parsed, path, "string"))
-    elif kind == "date":
-        text = F.try_variant_get(parsed, path, "string")
-        value = F.when((jtype == "STRING") & text.rlike(_ISO_DAY), text.try_cast("date"))
-        ok = value.isNotNull()
-    elif kind in ("int", "bigint"):
-        value = F.when(jtype.rlike(_INTEGRAL), F.try_variant_get(parsed, path, kind))
-        ok = value.isNotNull()
-    else:
-        value = F.when(jtype.rlike(_NUMERIC), F.try_variant_get(parsed, path, "double"))
-        ok = value.isNotNull()
-    well_typed = ~present | is_null | F.coalesce(ok, F.lit(False))
-    return value, present, well_typed
-
-
-def decode_fields(value: Column, fields: list[tuple[str, str]]) -> dict[str, Column]:
-    """Typed columns for ``fields``; all NULL unless the value is one JSON object."""
-    parsed = parse_value(value)
-    obj = is_object(parsed)
-    out = {}
-    for name, kind in fields:
-        v, _, _ = _typed_field(parsed, name, kind)
-        out[name] = F.when(obj, v).cast(kind)
-    return out
-
-
-def posting_problem(value: Column) -> Column:
-    """Why a posting message is unusable: not_json, bad_field, missing_field or NULL."""
-    parsed = parse_value(value)
-    obj = is_object(parsed)
-    checks = [_typed_field(parsed, name, kind) for name, kind in POSTING_FIELDS]
+        return F.when(jtype == "STRING", F.try_variant_get(raw, "$", "string"))
+    if kind == "date":
+        text = F.when(jtype == "STRING", F.try_variant_get(raw, "$", "string"))
+        return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
+    if kind in ("int", "bigint"):
+        return F.when(jtype.rlike(_INTEGRAL), F.try_variant_get(raw, "$", kind))
+    return F.when(jtype.rlike(_NUMERIC), F.try_variant_get(raw, "$", "double"))
+
+
+def _stage_fields(df: DataFrame, value: str, fields: list[tuple[str, str]]) -> DataFrame:
+    """Parse once, then pull each field's raw VARIANT and JSON type into columns.
+
+    Each step is its own projection referencing the previous one by name, so
+    the JSON text is parsed once per row however many fields are read.
+    """
+    staged = df.withColumn("_parsed", parse_value(F.col(value)))
+    staged = staged.withColumn("_is_object", is_object(F.col("_parsed")))
+    staged = staged.withColumns(
+        {f"_raw_{n}": F.when(F.col("_is_object"), F.try_variant_get(F.col("_parsed"), f"$.{n}", "variant"))
+         for n, _ in fields}
+    )
+    return staged.withColumns({f"_type_{n}": F.schema_of_variant(F.col(f"_raw_{n}")) for n, _ in fields})
+
+
+def _staged_names(fields: list[tuple[str, str]]) -> list[str]:
+    return ["_parsed", "_is_object", *[f"_raw_{n}" for n, _ in fields], *[f"_type_{n}" for n, _ in fields]]
+
+
+def decode(df: DataFrame, fields: list[tuple[str, str]], keep: tuple[str, ...], value: str = "value") -> DataFrame:
+    """``keep`` columns plus each field typed; all NULL unless the value is one JSON object.
+
+    The typed fields come out of a one-element ``inline``: a later filter on a
+    decoded field then stays above the parse instead of being pushed into it,
+    where it would re-parse the JSON once for every field it mentions.
+    """
+    staged = _stage_fields(df, value, fields)
+    typed = [
+        _typed(F.col(f"_raw_{n}"), F.col(f"_type_{n}"), kind).cast(kind).alias(n) for n, kind in fields
+    ]
+    return staged.select(*keep, F.inline(F.array(F.struct(*typed))))
+
+
+def problems(df: DataFrame, keep: tuple[str, ...], value: str = "value") -> DataFrame:
+    """One row per unusable posting message with its reason; clean messages give none.
+
+    not_json: the value is not one complete JSON object; bad_field: a posting
+    field holds a JSON value of the wrong type; missing_field: a field is
+    absent.  The optional reason is exploded rather than filtered, so the
+    check runs once per row over the staged columns instead of being pushed
+    down and re-parsing the JSON for every field it reads.
+    """
+    staged = _stage_fields(df, value, POSTING_FIELDS)
     bad = F.lit(False)
     missing = F.lit(False)
-    for _, present, well_typed in checks:
-        bad = bad | ~well_typed
+    for name, kind in POSTING_FIELDS:
+        raw, jtype = F.col(f"_raw_{name}"), F.col(f"_type_{name}")
+        present = raw.isNotNull()
+        fits = _typed(raw, jtype, kind).isNotNull()
+        bad = bad | (present & (jtype != "VOID") & ~fits)
         missing = missing | ~present
-    return (
-        F.when(~obj, F.lit("not_json"))
+    reason = (
+        F.when(~F.col("_is_object"), F.lit("not_json"))
         .when(bad, F.lit("bad_field"))
         .when(missing, F.lit("missing_field"))
     )
+    found = F.filter(F.array(reason), lambda r: r.isNotNull())
+    return staged.select(*keep, F.explode(found).alias("reason"))
 
 
 def posting_to_json(df_cols: dict[str, Column]) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import ascii_fold, strip_whitespace
+from jobtide.operators.parallel import spread
 
 # A term is a maximal run of ASCII letters and digits in a folded, lower-cased title.
 TERM_PATTERN = "[a-z0-9]+"
@@ -56,7 +57,7 @@ def title_term_counts(cards: DataFrame) -> DataFrame:
         lambda t: F.struct(t.alias("term"), F.size(F.filter(F.col("_terms"), lambda x: x == t)).alias("n")),
     )
     return (
-        cards.where(F.col("position").isNotNull())
+        spread(cards.where(F.col("position").isNotNull()))
         .select(terms.alias("_terms"))
         .select(F.explode(per_card).alias("_t"))
         .groupBy(F.col("_t.term").alias("term"))

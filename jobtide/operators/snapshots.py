@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions import messages as msg
+from jobtide.operators.parallel import spread
 
 MEASURES = ("min_salary", "max_salary", "avg_salary", "total_jobs")
 # Snapshot table key column per target.
@@ -33,10 +34,10 @@ def route_reports(messages: DataFrame) -> DataFrame:
 
 def decode_reports(messages: DataFrame) -> DataFrame:
     """Report messages whose value is a JSON object, decoded; others are skipped."""
-    fields = msg.decode_fields(F.col("value"), msg.REPORT_FIELDS)
-    return messages.where(msg.is_object(msg.parse_value(F.col("value")))).select(
-        "topic", "partition", "offset", "timestamp", *[c.alias(n) for n, c in fields.items()]
+    decoded = msg.decode(
+        spread(messages), msg.REPORT_FIELDS, ("topic", "partition", "offset", "timestamp", "_is_object")
     )
+    return decoded.where("_is_object").drop("_is_object")
 
 
 def dimension(target: Column) -> Column:

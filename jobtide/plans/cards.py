@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from jobtide.functions import salary as sal
 from jobtide.operators import cards as card_ops
 from jobtide.operators import postings as post
+from jobtide.operators.parallel import spread
 from jobtide.sinks.topics import write_topic
 from jobtide.session import run_folder
 from jobtide.sources.tables import read_table
@@ -67,7 +68,7 @@ FROM job_cards
 
 
 def _salary_rows(spark: SparkSession, data_dir: str, board: str, parser) -> DataFrame:
-    cards = _cards(spark, data_dir).where(F.col("source") == board)
+    cards = spread(_cards(spark, data_dir).where(F.col("source") == board))
     return cards.select("card_id", parser(F.col("salary")).alias("_p")).select(
         "card_id", "_p.min_salary", "_p.max_salary", "_p.parse_error"
     )
@@ -193,7 +194,7 @@ FROM job_cards WHERE source = 'itviec'
 
 def parse_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """topcv experience text -> required years (final_exp) and parse_error."""
-    cards = _cards(spark, data_dir).where(F.col("source") == "topcv")
+    cards = spread(_cards(spark, data_dir).where(F.col("source") == "topcv"))
     return cards.select("card_id", sal.parse_experience(F.col("exp")).alias("_e")).select(
         "card_id", "_e.final_exp", "_e.parse_error"
     )
@@ -262,3 +263,32 @@ FROM job_cards GROUP BY source
 def title_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word frequencies in job titles after folding accents and case."""
     return card_ops.title_term_counts(_cards(spark, data_dir))
+
+
+_OTHER_BOARDS_PAY_SQL = """
+SELECT card_id, 0.0::DOUBLE AS min_salary, 0.0::DOUBLE AS max_salary, false AS parse_error FROM job_cards
+WHERE source IS NULL OR source NOT IN ('topcv', 'careerlink', 'careerviet', 'itviec', 'vietnamworks')
+"""
+
+CARDS_TO_POSTINGS_SQL = f"""
+WITH pay AS (
+  SELECT * FROM ({SALARY_TOPCV_SQL}) UNION ALL SELECT * FROM ({SALARY_CAREERLINK_SQL})
+  UNION ALL SELECT * FROM ({SALARY_CAREERVIET_SQL}) UNION ALL SELECT * FROM ({SALARY_ITVIEC_SQL})
+  UNION ALL SELECT * FROM ({SALARY_VIETNAMWORKS_SQL}) UNION ALL SELECT * FROM ({_OTHER_BOARDS_PAY_SQL})),
+exp AS ({PARSE_EXPERIENCE_SQL})
+SELECT c.card_id, {_clean('c.position')} AS position, {_clean('c.company')} AS company,
+       {_clean('c.address')} AS address, c.source, c.query_day, pay.min_salary, pay.max_salary,
+       CASE WHEN c.source = 'topcv' THEN exp.final_exp ELSE 0 END AS final_exp,
+       pay.parse_error OR coalesce(exp.parse_error, false) AS parse_error
+FROM job_cards c JOIN pay ON pay.card_id = c.card_id LEFT JOIN exp ON exp.card_id = c.card_id
+"""
+
+SALARY_PARSE_QUALITY_SQL = f"""
+WITH p AS ({CARDS_TO_POSTINGS_SQL})
+SELECT source, query_day, count(*) AS cards,
+  count(*) FILTER (WHERE NOT parse_error AND (min_salary > 0 OR max_salary > 0)) AS stated,
+  count(*) FILTER (WHERE NOT parse_error AND min_salary = 0 AND max_salary = 0) AS unstated,
+  count(*) FILTER (WHERE parse_error) AS errors,
+  (count(*) FILTER (WHERE parse_error))::DOUBLE / count(*) AS error_share
+FROM p GROUP BY source, query_day
+"""

@@ -144,9 +144,7 @@ def start_postings_to_history(
     """Append decodable postings to ``table_dir``; quarantine the rest."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.select(
-            "*", msg.is_object(msg.parse_value(F.col("value"))).alias("_ok")
-        ).persist()
+        tagged = batch.withColumn("_ok", msg.is_object(msg.parse_value(F.col("value")))).persist()
         try:
             good = mops.decode_postings(tagged.where("_ok")).withColumnRenamed("final_exp", "experience")
             good.select(*HISTORY_COLUMNS).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(

@@ -7,6 +7,8 @@ from tests.compare import assert_same, duck
 
 PAIRS = [
     (cards.fill_missing_fields, cards.FILL_MISSING_FIELDS_SQL),
+    (cards.cards_to_postings, cards.CARDS_TO_POSTINGS_SQL),
+    (cards.salary_parse_quality, cards.SALARY_PARSE_QUALITY_SQL),
     (cards.salary_topcv, cards.SALARY_TOPCV_SQL),
     (cards.salary_careerlink, cards.SALARY_CAREERLINK_SQL),
     (cards.salary_careerviet, cards.SALARY_CAREERVIET_SQL),
