@@ -42,12 +42,13 @@ YEAR = "năm"
 _PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
 _PLAIN_INTEGER = r"^[0-9]+$"
 
-SALARY_STRUCT = "struct<min_salary:double,max_salary:double,parse_error:boolean>"
+def amount(c: Column, strip: bool = True) -> Column:
+    """A plain decimal amount as double; NULL when missing or not a plain number.
 
-
-def amount(c: Column) -> Column:
-    """A plain decimal amount as double; NULL when missing or not a plain number."""
-    t = strip_whitespace(c)
+    Edge whitespace is ignored; ``strip=False`` skips that step for tokens,
+    which cannot contain whitespace.
+    """
+    t = strip_whitespace(c) if strip else c
     return F.when(t.rlike(_PLAIN_DECIMAL), t.try_cast("double"))
 
 
@@ -97,19 +98,24 @@ def _part(parts: Column, i: int) -> Column:
 def _amounts(p: dict[str, Column]) -> dict[str, Column]:
     """Every amount any rule may read, as double or NULL when not a plain number."""
     toks, parts, ltoks, lparts = p["toks"], p["parts"], p["label_toks"], p["label_parts"]
+
+    def tok(arr: Column, i: int) -> Column:
+        return amount(F.try_element_at(arr, F.lit(i)), strip=False)
+
+    def first(part: Column) -> Column:
+        return amount(_first_token(part), strip=False)
+
     return {
-        "tok1": amount(F.try_element_at(toks, F.lit(2))),
-        "single": amount(
-            F.when(F.size(toks) == 2, F.try_element_at(toks, F.lit(1))).otherwise(F.try_element_at(toks, F.lit(2)))
-        ),
+        "tok1": tok(toks, 2),
+        "single": F.when(F.size(toks) == 2, tok(toks, 1)).otherwise(tok(toks, 2)),
         "left": amount(_part(parts, 1)),
-        "left0": amount(_first_token(_part(parts, 1))),
-        "right0": amount(_first_token(_part(parts, 2))),
-        "label_tok1": amount(F.try_element_at(ltoks, F.lit(2))),
-        "label_tok2": amount(F.try_element_at(ltoks, F.lit(3))),
+        "left0": first(_part(parts, 1)),
+        "right0": first(_part(parts, 2)),
+        "label_tok1": tok(ltoks, 2),
+        "label_tok2": tok(ltoks, 3),
         "label_left": amount(_part(lparts, 1)),
-        "label_left0": amount(_first_token(_part(lparts, 1))),
-        "label_right0": amount(_first_token(_part(lparts, 2))),
+        "label_left0": first(_part(lparts, 1)),
+        "label_right0": first(_part(lparts, 2)),
     }
 
 
@@ -228,12 +234,17 @@ def with_salary(df: DataFrame, source: str = "source", salary: str = "salary", o
     Parsing runs in stages -- cleaned text, token lists, candidate amounts,
     rules -- each its own projection referencing the previous one by name, so
     every regex runs once per row and no generated method outgrows the JVM's
-    limit on method size.
+    limit on method size.  Pieces a board never reads are not computed for
+    its cards.
     """
     text = "_salary_text"
-    staged = df.withColumn(text, clean_field(F.col(salary)))
+    board = F.col(source)
+    labelled = board == "careerviet"
+    plain = board.isin("topcv", "vietnamworks", "careerlink")
+    staged = df.withColumn(text, F.when(labelled | plain, clean_field(F.col(salary))))
     pieces = _pieces(F.col(text))
-    staged = staged.withColumns({f"_salary_{k}": v for k, v in pieces.items()})
+    guard = {"toks": plain, "parts": plain, "label_toks": labelled, "label_parts": labelled}
+    staged = staged.withColumns({f"_salary_{k}": F.when(guard[k], v) for k, v in pieces.items()})
     refs = {k: F.col(f"_salary_{k}") for k in pieces}
     amounts = _amounts(refs)
     flags = _flags(F.col(text))
@@ -242,7 +253,7 @@ def with_salary(df: DataFrame, source: str = "source", salary: str = "salary", o
     a = {k: F.col(f"_amount_{k}") for k in amounts}
     f = {k: F.col(f"_flag_{k}") for k in flags}
     temp = [text, *[f"_salary_{k}" for k in pieces], *[f"_amount_{k}" for k in amounts], *[f"_flag_{k}" for k in flags]]
-    return staged.withColumn(out, _dispatch(F.col(source), a, f)).drop(*temp)
+    return staged.withColumn(out, _dispatch(board, a, f)).drop(*temp)
 
 
 def parse_experience(exp: Column) -> Column:
