@@ -124,3 +124,33 @@ def weekly_city_salary_trend(exploded: DataFrame) -> DataFrame:
         .rangeBetween(-21, 0)
     )
     return weekly.withColumn("moving_avg_4w", F.avg("avg_midpoint").over(w))
+
+
+def reconcile(published: DataFrame, recount: DataFrame) -> DataFrame:
+    """Published report totals against a recount, per report and dimension value.
+
+    ``published`` has ``target, dim`` and the measures (the latest report
+    rows); ``recount`` has ``report, dim`` and the measures (``all_reports``).
+    Dimensions match null-safely; a key present on one side only gets NULLs on
+    the other.  ``total_jobs_diff`` is published minus recounted.
+    """
+    p = published.select(
+        F.col("target").alias("p_report"), F.col("dim").alias("p_dim"),
+        F.col("total_jobs").alias("published_total_jobs"), F.col("avg_salary").alias("published_avg_salary"),
+    )
+    r = recount.select(
+        F.col("report").alias("r_report"), F.col("dim").alias("r_dim"),
+        F.col("total_jobs").alias("recount_total_jobs"), F.col("avg_salary").alias("recount_avg_salary"),
+    )
+    joined = p.join(
+        r, (F.col("p_report") == F.col("r_report")) & F.col("p_dim").eqNullSafe(F.col("r_dim")), "full_outer"
+    )
+    return joined.select(
+        F.coalesce("p_report", "r_report").alias("report"),
+        F.when(F.col("p_report").isNotNull(), F.col("p_dim")).otherwise(F.col("r_dim")).alias("dim"),
+        "published_total_jobs",
+        "recount_total_jobs",
+        (F.col("published_total_jobs") - F.col("recount_total_jobs")).alias("total_jobs_diff"),
+        "published_avg_salary",
+        "recount_avg_salary",
+    )

@@ -13,7 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.operators import messages as mops
+from jobtide.operators import reports as rops
 from jobtide.operators import snapshots as sops
+from jobtide.plans.messages import ALL_REPORTS_SQL
 from jobtide.session import run_folder
 from jobtide.sinks.snapshots import SNAPSHOT_TABLES, ensure_table, read_snapshots, upsert_snapshots
 from jobtide.sources.tables import read_table
@@ -204,3 +207,22 @@ SELECT * FROM d
 UNION ALL
 SELECT id, query_date, address, NULL, NULL, NULL FROM address_snapshots WHERE query_date IS NULL
 """
+
+
+def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest published report totals against a recount of the posting topic."""
+    published = sops.latest_report_rows(sops.decode_reports(_reports(spark, data_dir)))
+    postings = read_table(spark, data_dir, "posting_messages")
+    recount = rops.all_reports(mops.explode_locations(mops.decode_postings(postings)))
+    return rops.reconcile(published, recount)
+
+
+REPORT_RECONCILIATION_SQL = f"""
+WITH p AS ({_LATEST_SQL}),
+r AS (SELECT * FROM ({ALL_REPORTS_SQL}))
+SELECT coalesce(p.target, r.report) AS report, CASE WHEN p.target IS NOT NULL THEN p.dim ELSE r.dim END AS dim,
+       p.total_jobs AS published_total_jobs, r.total_jobs AS recount_total_jobs,
+       p.total_jobs - r.total_jobs AS total_jobs_diff,
+       p.avg_salary AS published_avg_salary, r.avg_salary AS recount_avg_salary
+FROM p FULL OUTER JOIN r ON p.target = r.report AND p.dim IS NOT DISTINCT FROM r.dim
+"""

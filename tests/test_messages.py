@@ -96,3 +96,18 @@ def test_report_changelog_latest(spark):
     assert set(got) == {("address", "Ha Noi"), ("exp", None), ("exp", "3")}
     assert got[("address", "Ha Noi")].min_salary is None and got[("address", "Ha Noi")].total_jobs == 2
     assert got[("exp", "3")].total_jobs == 7
+
+
+def test_topic_offsets_grow_across_publishes(spark):
+    import os
+    import tempfile
+
+    from jobtide.sinks.topics import write_topic
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "topic")
+    batch = spark.createDataFrame([(bytearray(b"k%d" % i), bytearray(b"{}"), "jobs-topic") for i in range(50)],
+                                  "key binary, value binary, topic string").repartition(3)
+    write_topic(batch, folder)
+    write_topic(batch, folder)
+    offsets = [r.offset for r in spark.read.parquet(folder).select("offset").collect()]
+    assert len(offsets) == 100 and len(set(offsets)) == 100

@@ -39,6 +39,7 @@ PAIRS = [
     (snapshots.latest_report_rows, snapshots.LATEST_REPORT_ROWS_SQL),
     (snapshots.store_report_snapshots, snapshots.STORE_REPORT_SNAPSHOTS_SQL),
     (snapshots.snapshot_day_over_day, snapshots.SNAPSHOT_DAY_OVER_DAY_SQL),
+    (snapshots.report_reconciliation, snapshots.REPORT_RECONCILIATION_SQL),
 ]
 
 
