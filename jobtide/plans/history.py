@@ -154,3 +154,8 @@ def near_duplicate_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_unstated_salary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted maximum pay for held-out rows and rows with unstated pay."""
     return imputation.impute_max_salary(_jobs(spark, data_dir))
+
+
+def salary_by_title_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stated maximum pay per seniority word learned from titles, board and month."""
+    return imputation.salary_by_title_level(_jobs(spark, data_dir))
