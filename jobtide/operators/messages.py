@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions import messages as msg
-from jobtide.operators.parallel import spread
 
 # Separators of places inside one address: line feed, carriage return,
 # ampersand, comma and hyphen.  A run of them becomes one split point.
@@ -31,7 +30,7 @@ def decode_postings(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     complete JSON object gives all eight fields NULL; a field of the wrong JSON
     type is NULL on its own; unknown fields are ignored.
     """
-    return msg.decode(spread(messages), msg.POSTING_FIELDS, keep)
+    return msg.decode(messages, msg.POSTING_FIELDS, keep)
 
 
 def location_fragments(address: Column) -> Column:
@@ -58,7 +57,7 @@ def bad_posting_messages(messages: DataFrame) -> DataFrame:
     when a posting field has the wrong JSON type, ``missing_field`` when one of
     the eight fields is absent.  Clean messages give no row.
     """
-    return msg.problems(spread(messages), ("partition", "offset", "value"))
+    return msg.problems(messages, ("partition", "offset", "value"))
 
 
 def duplicate_posting_messages(messages: DataFrame) -> DataFrame:

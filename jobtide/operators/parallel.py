@@ -7,6 +7,10 @@ round-robin repartition only when a batch input has fewer partitions than
 the cluster has cores, which happens for small inputs; a large input already
 scans as many partitions and is left untouched, so nothing is shuffled at
 scale.  Streaming inputs are left alone.
+
+Apply it to a table scan, where counting partitions costs nothing; on a
+DataFrame that already went through a shuffle, counting would run the
+upstream stages first.
 """
 
 from __future__ import annotations

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions import messages as msg
-from jobtide.operators.parallel import spread
 
 MEASURES = ("min_salary", "max_salary", "avg_salary", "total_jobs")
 # Snapshot table key column per target.
@@ -35,7 +34,7 @@ def route_reports(messages: DataFrame) -> DataFrame:
 def decode_reports(messages: DataFrame) -> DataFrame:
     """Report messages whose value is a JSON object, decoded; others are skipped."""
     decoded = msg.decode(
-        spread(messages), msg.REPORT_FIELDS, ("topic", "partition", "offset", "timestamp", "_is_object")
+        messages, msg.REPORT_FIELDS, ("topic", "partition", "offset", "timestamp", "_is_object")
     )
     return decoded.where("_is_object").drop("_is_object")
 

@@ -42,7 +42,7 @@ def _toks(expr: str) -> str:
 
 
 def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "job_cards")
+    return spread(read_table(spark, data_dir, "job_cards"))
 
 
 # --------------------------------------------------------------------------
@@ -68,7 +68,7 @@ FROM job_cards
 
 
 def _salary_rows(spark: SparkSession, data_dir: str, board: str, parser) -> DataFrame:
-    cards = spread(_cards(spark, data_dir).where(F.col("source") == board))
+    cards = _cards(spark, data_dir).where(F.col("source") == board)
     return cards.select("card_id", parser(F.col("salary")).alias("_p")).select(
         "card_id", "_p.min_salary", "_p.max_salary", "_p.parse_error"
     )
@@ -194,7 +194,7 @@ FROM job_cards WHERE source = 'itviec'
 
 def parse_experience(spark: SparkSession, data_dir: str) -> DataFrame:
     """topcv experience text -> required years (final_exp) and parse_error."""
-    cards = spread(_cards(spark, data_dir).where(F.col("source") == "topcv"))
+    cards = _cards(spark, data_dir).where(F.col("source") == "topcv")
     return cards.select("card_id", sal.parse_experience(F.col("exp")).alias("_e")).select(
         "card_id", "_e.final_exp", "_e.parse_error"
     )

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from jobtide.operators import history as hops
 from jobtide.operators import snapshots as sops
+from jobtide.operators.parallel import spread
 from jobtide.plans.ingest import ingest_pages
 from jobtide.plans.snapshots import store_snapshots
 from jobtide.session import run_folder
@@ -46,7 +47,7 @@ def run_day(
     report_topics = os.path.join(root, "report-topics")
 
     new_rows = ingest_pages(
-        spark, read_table(spark, data_dir, "listing_pages"), jobs_path, topic_dir,
+        spark, spread(read_table(spark, data_dir, "listing_pages")), jobs_path, topic_dir,
         seed=read_table(spark, data_dir, "job_history"),
     )
 

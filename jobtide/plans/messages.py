@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from jobtide.operators import messages as mops
 from jobtide.operators import reports as rops
+from jobtide.operators.parallel import spread
 from jobtide.session import run_folder
 from jobtide.sources.tables import read_table
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "posting_messages")
+    return spread(read_table(spark, data_dir, "posting_messages"))
 
 
 def _exploded(spark: SparkSession, data_dir: str) -> DataFrame:

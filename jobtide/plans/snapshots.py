@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from jobtide.operators import messages as mops
 from jobtide.operators import reports as rops
 from jobtide.operators import snapshots as sops
+from jobtide.operators.parallel import spread
 from jobtide.plans.messages import ALL_REPORTS_SQL
 from jobtide.session import run_folder
 from jobtide.sinks.snapshots import SNAPSHOT_TABLES, ensure_table, read_snapshots, upsert_snapshots
@@ -25,7 +26,7 @@ DEFAULT_RUN_DATE = "2025-07-01"
 
 
 def _reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "report_messages")
+    return spread(read_table(spark, data_dir, "report_messages"))
 
 
 _REPORTS_DECODED_SQL = """
@@ -212,7 +213,7 @@ SELECT id, query_date, address, NULL, NULL, NULL FROM address_snapshots WHERE qu
 def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest published report totals against a recount of the posting topic."""
     published = sops.latest_report_rows(sops.decode_reports(_reports(spark, data_dir)))
-    postings = read_table(spark, data_dir, "posting_messages")
+    postings = spread(read_table(spark, data_dir, "posting_messages"))
     recount = rops.all_reports(mops.explode_locations(mops.decode_postings(postings)))
     return rops.reconcile(published, recount)
 
