@@ -59,6 +59,14 @@ def test_reports_resume_equals_batch(spark):
     assert ha_noi.total_jobs == 4
     batches = os.listdir(os.path.join(topics, "address_report"))
     assert len([b for b in batches if b.startswith("batch=")]) == 3
+    emitted = {}
+    for b in sorted(batches):
+        if b.startswith("batch="):
+            rows = spark.read.parquet(os.path.join(topics, "address_report", b)).collect()
+            emitted[int(b.split("=")[1])] = {json.loads(bytes(r.value))["address_cleaned"] for r in rows}
+    assert emitted[0] == {"Ha Noi", "Ho Chi Minh", "Ba Ria", "Vung Tau"}
+    assert emitted[1] == {"Ha Noi", "Da Nang", ""}
+    assert emitted[2] == {"Not Available", "Ha Noi"}
 
 
 def test_dedup_keeps_earliest_copy_once(spark):
