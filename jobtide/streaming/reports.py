@@ -26,6 +26,7 @@ from jobtide.functions import messages as msg
 from jobtide.operators import messages as mops
 from jobtide.operators import reports as rops
 from jobtide.operators import snapshots as sops
+from jobtide.sinks.topics import write_topic
 from jobtide.sources.topics import read_topic
 
 REPORTS = ("address", "source", "exp")
@@ -37,7 +38,7 @@ def exploded_stream(messages: DataFrame) -> DataFrame:
     return mops.explode_locations(mops.decode_postings(messages))
 
 
-def _publisher(report: str, topic_root: str):
+def _publisher(report: str, topic_root: str, sink_format: str = "parquet", sink_options: dict | None = None):
     topic, _ = msg.REPORT_TOPICS[report]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
@@ -57,6 +58,10 @@ def _publisher(report: str, topic_root: str):
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),
         )
+        if sink_format == "kafka":
+            # A broker write is at-least-once on a replayed batch; readers keep the latest per key.
+            write_topic(rows.select("key", "value", "topic"), topic_root, fmt="kafka", options=sink_options)
+            return
         rows.write.mode("overwrite").parquet(os.path.join(topic_root, topic, f"batch={batch_id}"))
 
     return publish
@@ -69,11 +74,15 @@ def start_report_queries(
     reports: tuple[str, ...] = REPORTS,
     available_now: bool = True,
     processing_time: str | None = None,
+    sink_format: str = "parquet",
+    sink_options: dict | None = None,
 ) -> list[StreamingQuery]:
     """Start one update-mode query per report over the streaming ``messages``.
 
     ``available_now`` drains what the source holds and stops (a bounded run);
     otherwise the queries run on ``processing_time`` triggers until stopped.
+    Changed rows go to topic folders under ``topic_root``, or to Kafka with
+    ``sink_format="kafka"`` and the producer settings in ``sink_options``.
     """
     exploded = exploded_stream(messages)
     queries = []
@@ -81,7 +90,7 @@ def start_report_queries(
         agg = rops.salary_report(exploded, report)
         writer = (
             agg.writeStream.outputMode("update")
-            .foreachBatch(_publisher(report, topic_root))
+            .foreachBatch(_publisher(report, topic_root, sink_format, sink_options))
             .option("checkpointLocation", os.path.join(checkpoint_root, report))
             .queryName(f"{report}_report_{os.path.basename(os.path.dirname(checkpoint_root.rstrip('/')))}")
         )
