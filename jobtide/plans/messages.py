@@ -7,7 +7,6 @@ DuckDB statements of the same results, used by the tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from jobtide.operators import messages as mops
 from jobtide.operators import reports as rops
