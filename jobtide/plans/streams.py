@@ -20,7 +20,7 @@ from jobtide.streaming import postings as sp
 from jobtide.streaming import reports as sr
 
 
-def posting_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def _posting_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The stored posting topic as a stream from its earliest message."""
     return stream_topic(
         spark, data_dir, max_files_per_trigger=max_files_per_trigger, file_glob="posting_messages.parquet"
@@ -40,13 +40,13 @@ def run_salary_reports(
 def stream_salary_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole streaming report job; the final row per report and dimension."""
     root = run_folder(spark, "stream-reports")
-    return run_salary_reports(spark, posting_stream(spark, data_dir), root)
+    return run_salary_reports(spark, _posting_stream(spark, data_dir), root)
 
 
 def stream_address_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming running address report; the last emitted row per location."""
     root = run_folder(spark, "stream-address")
-    rows = run_salary_reports(spark, posting_stream(spark, data_dir), root, ("address",))
+    rows = run_salary_reports(spark, _posting_stream(spark, data_dir), root, ("address",))
     return rows.select(F.col("dim").alias("address_cleaned"), "min_salary", "max_salary", "avg_salary", "total_jobs")
 
 
@@ -54,7 +54,7 @@ def reports_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report message the streaming job published, by topic."""
     root = run_folder(spark, "reports-publish")
     topics = os.path.join(root, "report-topics")
-    sr.await_all(sr.start_report_queries(posting_stream(spark, data_dir), topics, os.path.join(root, "checkpoints")))
+    sr.await_all(sr.start_report_queries(_posting_stream(spark, data_dir), topics, os.path.join(root, "checkpoints")))
     return sr.published_reports(spark, topics)
 
 
@@ -62,7 +62,7 @@ def stream_daily_board_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings per collection day and board, late postings counted in their day."""
     root = run_folder(spark, "stream-daily-counts")
     out = os.path.join(root, "changelog")
-    q = sp.start_daily_board_counts(posting_stream(spark, data_dir), out, os.path.join(root, "checkpoint"))
+    q = sp.start_daily_board_counts(_posting_stream(spark, data_dir), out, os.path.join(root, "checkpoint"))
     sr.await_all([q])
     return sp.latest_rows(spark, out, ["query_day", "source"], sp.DAILY_COUNTS_SCHEMA)
 
@@ -71,7 +71,7 @@ def stream_dedup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct posting message once, with its earliest copy."""
     root = run_folder(spark, "stream-dedup")
     out = os.path.join(root, "deduped")
-    q = sp.start_dedup_postings(posting_stream(spark, data_dir), out, os.path.join(root, "checkpoint"))
+    q = sp.start_dedup_postings(_posting_stream(spark, data_dir), out, os.path.join(root, "checkpoint"))
     sr.await_all([q])
     return spark.read.schema(sp.DEDUP_SCHEMA).parquet(out)
 
@@ -81,7 +81,7 @@ def stream_postings_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "stream-history")
     table = os.path.join(root, "history")
     q = sp.start_postings_to_history(
-        posting_stream(spark, data_dir), table, os.path.join(root, "quarantine"), os.path.join(root, "checkpoint")
+        _posting_stream(spark, data_dir), table, os.path.join(root, "quarantine"), os.path.join(root, "checkpoint")
     )
     sr.await_all([q])
     return sp.read_history(spark, table)
