@@ -42,3 +42,18 @@ def test_reports_aggregate_before_the_shuffle(spark, sf_small):
     plan = _plan(messages.source_report(spark, sf_small))
     shuffle = plan.index("Exchange hashpartitioning(source")
     assert "HashAggregate" in plan[shuffle:]
+
+
+def test_day_read_prunes_month_partitions(spark, sf_small):
+    import os
+    import tempfile
+
+    from jobtide.sinks.jobs_table import ensure_jobs_table, read_jobs_for_day
+
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "jobs")
+    ensure_jobs_table(spark, path, spark.read.parquet(f"{sf_small}/job_history.parquet"))
+    day = read_jobs_for_day(spark, path, "2025-01-15")
+    plan = _plan(day)
+    assert "PartitionFilters: [isnotnull(query_month" in plan and "(query_month" in plan
+    expected = spark.read.parquet(f"{sf_small}/job_history.parquet").where("query_day = DATE'2025-01-15'").count()
+    assert day.count() == expected
