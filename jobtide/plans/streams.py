@@ -14,6 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.plans.messages import _DECODED_SQL
 from jobtide.session import run_folder
 from jobtide.sources.topics import stream_topic
 from jobtide.streaming import postings as sp
@@ -73,7 +74,7 @@ def stream_dedup_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(root, "deduped")
     q = sp.start_dedup_postings(_posting_stream(spark, data_dir), out, os.path.join(root, "checkpoint"))
     sr.await_all([q])
-    return spark.read.schema(sp.DEDUP_SCHEMA).parquet(out)
+    return sp.read_deduped(spark, out)
 
 
 def stream_postings_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +86,27 @@ def stream_postings_to_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     sr.await_all([q])
     return sp.read_history(spark, table)
+
+
+# DuckDB statements of the final results (the stored topic drained in one run).
+STREAM_DEDUP_POSTINGS_SQL = """
+SELECT key, value,
+       arg_min("partition", ("timestamp", "partition", "offset")) AS "partition",
+       arg_min("offset", ("timestamp", "partition", "offset")) AS "offset",
+       min("timestamp") AS "timestamp"
+FROM posting_messages GROUP BY key, value
+"""
+
+STREAM_DAILY_BOARD_COUNTS_SQL = f"""
+SELECT query_day, source, count(*) AS postings, count(*) FILTER (WHERE max_salary > 0) AS stated
+FROM ({_DECODED_SQL}) GROUP BY query_day, source
+"""
+
+STREAM_POSTINGS_TO_HISTORY_SQL = f"""
+WITH objects AS (
+  SELECT "partition", "offset" FROM (SELECT "partition", "offset", decode(value) AS v FROM posting_messages)
+  WHERE CASE WHEN json_valid(v) THEN json_type(v) = 'OBJECT' ELSE false END)
+SELECT d."partition", d."offset", position, company, address, source, query_day, min_salary, max_salary,
+       final_exp AS experience
+FROM ({_DECODED_SQL}) d JOIN objects o ON d."partition" = o."partition" AND d."offset" = o."offset"
+"""

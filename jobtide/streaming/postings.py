@@ -3,9 +3,10 @@
 * ``daily_board_counts``: postings per collection day and board, in update
   mode with all-time state, so a posting arriving weeks late still updates
   its own day.  No watermark: nothing is dropped for lateness.
-* ``dedup_postings``: producer resends removed.  Grouped by (key, value)
-  with a seen-flag as state, a message is passed on, as its earliest copy in
-  the batch that first holds it, exactly once, restarts included.
+* ``dedup_postings``: producer resends removed.  A streaming aggregation per
+  (key, value) remembers each message; a message is passed on, as its
+  earliest copy in the batch that first holds it, exactly once, restarts
+  included.
 * ``postings_to_history``: decoded postings appended to a stored table, and
   undecodable messages to a quarantine table, exactly once: each micro-batch
   overwrites its own ``batch=<id>`` folder, so a replayed batch replaces
@@ -16,11 +17,9 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from jobtide.functions import messages as msg
 from jobtide.operators import messages as mops
@@ -75,55 +74,39 @@ DAILY_COUNTS_SCHEMA = "query_day date, source string, postings bigint, stated bi
 DEDUP_SCHEMA = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
 
 
-def _first_copy(key: tuple, chunks, state):
-    """Emit the earliest copy of a message the first time it is seen; then nothing."""
-    best = None
-    for pdf in chunks:
-        if state.exists or pdf.empty:
-            continue
-        top = pdf.sort_values(["timestamp", "partition", "offset"]).iloc[0]
-        cand = (top["timestamp"], top["partition"], top["offset"])
-        if best is None or cand < best:
-            best = cand
-    if state.exists or best is None:
-        return
-    state.update((True,))
-    yield pd.DataFrame(
-        {
-            "key": [key[0]],
-            "value": [key[1]],
-            "partition": [int(best[1])],
-            "offset": [int(best[2])],
-            "timestamp": [best[0]],
-        }
-    )
-
-
 def start_dedup_postings(
     messages: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
     """Pass on each distinct (key, value) message once, with its earliest copy.
 
-    State is one flag per distinct message, kept in the checkpointed state
-    store; a batch's copies of a new message are scanned chunk by chunk for
-    the earliest by (timestamp, partition, offset).
+    A streaming aggregation per (key, value) keeps the earliest copy and the
+    first and last micro-batch times the message was seen.  Partial
+    aggregation collapses a message resent very many times before the
+    shuffle.  In each micro-batch, a message whose first and last batch times
+    are both this batch's time is new and is written out; one seen before is
+    not written again, across restarts too, since the state is checkpointed.
+    Batch times are the trigger times Spark records per micro-batch, so a
+    replayed batch sees the same time again.
     """
-    firsts = messages.select("key", "value", "partition", "offset", "timestamp").groupBy(
-        "key", "value"
-    ).applyInPandasWithState(
-        _first_copy,
-        outputStructType=DEDUP_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+    seen = messages.withColumn("_seen_at", F.current_timestamp())
+    firsts = seen.groupBy("key", "value").agg(
+        F.min(F.struct("timestamp", "partition", "offset")).alias("_first"),
+        F.min("_seen_at").alias("_first_seen"),
+        F.max("_seen_at").alias("_last_seen"),
     )
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(
-            os.path.join(out_dir, f"batch={batch_id}")
+        new = batch.where(F.col("_first_seen") == F.col("_last_seen")).select(
+            "key",
+            "value",
+            F.col("_first.partition").alias("partition"),
+            F.col("_first.offset").alias("offset"),
+            F.col("_first.timestamp").alias("timestamp"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
+        new.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
 
-    writer = firsts.writeStream.outputMode("append").foreachBatch(emit).option("checkpointLocation", checkpoint)
+    writer = firsts.writeStream.outputMode("update").foreachBatch(emit).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, processing_time).start()
 
 
@@ -168,5 +151,9 @@ HISTORY_SCHEMA = (
 
 
 def read_history(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.schema(HISTORY_SCHEMA).parquet(table_dir)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(table_dir).select(*HISTORY_COLUMNS)
+
+
+def read_deduped(spark: SparkSession, out_dir: str) -> DataFrame:
+    return spark.read.schema(DEDUP_SCHEMA).parquet(out_dir).select("key", "value", "partition", "offset", "timestamp")
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from jobtide.plans import cards, history, messages, snapshots
+from jobtide.plans import cards, history, messages, snapshots, streams
 from tests.compare import assert_same, duck
 
 PAIRS = [
@@ -40,6 +40,10 @@ PAIRS = [
     (snapshots.store_report_snapshots, snapshots.STORE_REPORT_SNAPSHOTS_SQL),
     (snapshots.snapshot_day_over_day, snapshots.SNAPSHOT_DAY_OVER_DAY_SQL),
     (snapshots.report_reconciliation, snapshots.REPORT_RECONCILIATION_SQL),
+    (streams.stream_dedup_postings, streams.STREAM_DEDUP_POSTINGS_SQL),
+    (streams.stream_daily_board_counts, streams.STREAM_DAILY_BOARD_COUNTS_SQL),
+    (streams.stream_postings_to_history, streams.STREAM_POSTINGS_TO_HISTORY_SQL),
+    (streams.stream_salary_reports, messages.ALL_REPORTS_SQL),
 ]
 
 

@@ -79,7 +79,7 @@ def test_dedup_keeps_earliest_copy_once(spark):
     sr.await_all([sp.start_dedup_postings(stream_topic(spark, topic), out, ckpt)])
     _land(spark, topic, [_message(9, POSTINGS[0], ts=dt.datetime(2025, 4, 17, 9, 0))])
     sr.await_all([sp.start_dedup_postings(stream_topic(spark, topic), out, ckpt)])
-    rows = spark.read.schema(sp.DEDUP_SCHEMA).parquet(out).collect()
+    rows = sp.read_deduped(spark, out).collect()
     assert len(rows) == 2
     first_a = [r for r in rows if bytes(r.key) == b"Backend"][0]
     assert (first_a.partition, first_a.offset) == (0, 2)
