@@ -9,6 +9,7 @@ shared working folder, seeded from the stored snapshot tables on first use.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,21 +150,24 @@ def store_snapshots(
     run_date: str,
     seeds: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """Upsert all three targets and return the tables stacked (report, dim text)."""
+    """Upsert all three targets and return the tables stacked (report, dim text).
+
+    The latest rows are computed once and checkpointed; the three tables are
+    independent, so their upserts are submitted concurrently and Spark runs
+    their small jobs side by side.
+    """
     latest = sops.latest_report_rows(decoded_reports).checkpoint(eager=True)
-    parts = []
-    for target, path in tables.items():
+
+    def upsert(item: tuple[str, str]) -> DataFrame:
+        target, path = item
         table = upsert_target(spark, latest, target, path, run_date, (seeds or {}).get(target))
         key = sops.TARGET_KEYS[target][0]
-        parts.append(
-            table.select(
-                F.lit(target).alias("report"),
-                "id",
-                "query_date",
-                F.col(key).cast("string").alias("dim"),
-                *sops.MEASURES,
-            )
+        return table.select(
+            F.lit(target).alias("report"), "id", "query_date", F.col(key).cast("string").alias("dim"), *sops.MEASURES
         )
+
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        parts = list(pool.map(upsert, tables.items()))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
