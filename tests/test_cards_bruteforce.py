@@ -52,3 +52,23 @@ def test_title_terms_match_python(spark, sf_small):
         cards_with.update(set(terms))
     got = {r.term: (r.cards, r.occurrences) for r in cards.title_term_counts(spark, sf_small).collect()}
     assert got == {t: (cards_with[t], occurrences[t]) for t in occurrences}
+
+
+def test_cross_board_matches_python(spark, sf_mid):
+    from jobtide.plans import history
+
+    def key(text):
+        return " ".join(fold(text).lower().split())
+
+    groups = {}
+    for r in spark.read.parquet(f"{sf_mid}/job_history.parquet").collect():
+        if r.query_day is None or r.position is None or r.company is None or r.company == "Not Available":
+            continue
+        g = groups.setdefault((r.query_day, key(r.position), key(r.company)), [set(), 0])
+        if r.source is not None:
+            g[0].add(r.source)
+        g[1] += 1
+    expected = {k: (sorted(s), len(s), n) for k, (s, n) in groups.items() if len(s) >= 2}
+    got = {(r.query_day, r.position_key, r.company_key): (r.sources, r.n_sources, r.rows)
+           for r in history.cross_board_postings(spark, sf_mid).collect()}
+    assert got == expected
