@@ -111,3 +111,27 @@ def test_topic_offsets_grow_across_publishes(spark):
     write_topic(batch, folder)
     offsets = [r.offset for r in spark.read.parquet(folder).select("offset").collect()]
     assert len(offsets) == 100 and len(set(offsets)) == 100
+
+
+def test_report_messages_round_trip(spark, sf_small):
+    from jobtide.plans import messages as plans
+
+    reports = {
+        "address_report": ("address_cleaned", plans.address_report(spark, sf_small)),
+        "source_report": ("source", plans.source_report(spark, sf_small)),
+        "exp_report": ("final_exp", plans.exp_report(spark, sf_small)),
+    }
+    decoded = {}
+    for r in plans.report_to_json(spark, sf_small).collect():
+        obj = json.loads(bytes(r.value))
+        dim = reports[r.topic][0]
+        assert None not in obj.values()
+        decoded[(r.topic, obj.get(dim))] = obj
+    for topic, (dim, df) in reports.items():
+        for row in df.collect():
+            obj = decoded[(topic, row[dim])]
+            for m in ("min_salary", "max_salary", "avg_salary", "total_jobs"):
+                assert obj.get(m) == row[m] or abs(obj.get(m) - row[m]) <= 1e-9 * abs(row[m])
+            if dim == "final_exp" and row[dim] is not None:
+                assert isinstance(obj[dim], int)
+    assert len(decoded) == sum(df.count() for _, df in reports.values())
