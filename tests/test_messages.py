@@ -135,3 +135,23 @@ def test_report_messages_round_trip(spark, sf_small):
             if dim == "final_exp" and row[dim] is not None:
                 assert isinstance(obj[dim], int)
     assert len(decoded) == sum(df.count() for _, df in reports.values())
+
+
+def test_late_messages_use_the_local_day(spark):
+    import datetime as dt
+
+    from jobtide.operators.messages import late_posting_messages
+
+    def value(day):
+        return bytearray(GOOD.replace("2025-04-16", day).encode())
+
+    rows = [
+        (0, 1, value("2025-04-16"), dt.datetime(2025, 4, 17, 16, 59)),  # 23:59 local on the 17th: lag 1
+        (0, 2, value("2025-04-16"), dt.datetime(2025, 4, 17, 17, 0)),   # 00:00 local on the 18th: lag 2
+        (0, 3, value("2025-04-01"), dt.datetime(2025, 4, 30, 1, 0)),
+        (0, 4, bytearray(b"not json"), dt.datetime(2025, 4, 30, 1, 0)),
+    ]
+    df = spark.createDataFrame(rows, "partition int, offset long, value binary, timestamp timestamp")
+    got = {r.offset: r.lag_days for r in late_posting_messages(df).collect()}
+    assert got == {2: 2, 3: 29}
+    assert {r.offset for r in late_posting_messages(df, max_lag_days=5).collect()} == {3}
