@@ -10,7 +10,7 @@ from jobtide.operators import reports as rops
 
 D16, D17 = dt.date(2025, 4, 16), dt.date(2025, 4, 17)
 
-# Already-folded postings; rows 7 and 8 stand for incomplete messages.
+# Postings made up for the test, already folded; rows 7 and 8 stand for incomplete messages.
 POSTINGS = [
     (1, "Backend", "A", "Ha Noi", "topcv", D16, 10.0, 20.0, 2),
     (2, "Data", "B", "Ha Noi, Ho Chi Minh", "topcv", D16, 0.0, 30.0, 2),

@@ -8,7 +8,8 @@ from jobtide.operators.postings import cards_to_postings
 
 NULL = None
 
-# (board, salary text, min, max); NULL bounds mean the text cannot be read.
+# Salary texts made up for the test in each board's phrasing: (board, salary text, min, max);
+# NULL bounds mean the text cannot be read.
 CASES = [
     ("topcv", "Thoả thuận", 0, 0),
     ("topcv", None, 0, 0),

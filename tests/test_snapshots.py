@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jobtide.operators.ids import assign_ids
 from jobtide.sinks.snapshots import ensure_table, read_snapshots, upsert_snapshots
 
+# Snapshot rows made up for the test, with a NULL key and a NULL date.
 SEED = [
     (1, dt.date(2025, 6, 30), "Ha Noi", 5.0, 9.0, 4.0, 10),
     (2, dt.date(2025, 7, 1), "Ha Noi", 5.0, 9.0, 4.0, 11),

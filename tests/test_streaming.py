@@ -13,6 +13,7 @@ from jobtide.sources.topics import MESSAGE_COLUMNS, stream_topic
 from jobtide.streaming import postings as sp
 from jobtide.streaming import reports as sr
 
+# Postings made up for the test; the last two stand for incomplete messages.
 POSTINGS = [
     ("Backend", "A", "Ha Noi", "topcv", "2025-04-16", 10.0, 20.0, 2),
     ("Data", "B", "Ha Noi, Ho Chi Minh", "topcv", "2025-04-16", 0.0, 30.0, 2),
