@@ -1,4 +1,4 @@
-"""Comparing the members of hash buckets of any size in bounded pieces.
+"""Joins of bounded size: small tables, and members of hash buckets.
 
 Near-duplicate searches deal rows into buckets and compare within them.  A
 bucket may hold a large part of all rows, so it is never gathered whole: its
@@ -8,10 +8,15 @@ piece of work.  A small bucket is a single tile.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Tables of up to so many rows of a few numbers are sent to every executor.
+BROADCAST_ROWS = 1_000_000
+
 
 def tile_pairs(members: DataFrame, keys: list[str], member: str, payload: list[str], tile_rows: int) -> DataFrame:
     """Rows ``(keys, within, left, right)`` that cover all pairs of each bucket.
@@ -42,6 +47,21 @@ def tile_pairs(members: DataFrame, keys: list[str], member: str, payload: list[s
     )
 
 
+def compare_tiles(tiles: DataFrame, compare: Callable, schema: str, tiles_at_once: int) -> DataFrame:
+    """``tiles.mapInArrow(compare)``, stored, with few tiles in memory at once.
+
+    A tile is large for a row, so the session's batch size, made for ordinary
+    rows, is lowered while the comparison runs.
+    """
+    conf, name = tiles.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    usual = conf.get(name)
+    conf.set(name, str(tiles_at_once))
+    try:
+        return tiles.mapInArrow(compare, schema).checkpoint()
+    finally:
+        conf.set(name, usual)
+
+
 def linked_to(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
     """For links between positions below ``n``: each position's smallest reachable one."""
     label = np.arange(n)
@@ -54,3 +74,8 @@ def linked_to(i: np.ndarray, j: np.ndarray, n: int) -> np.ndarray:
         if (new == label).all():
             return label
         label = new
+
+
+def small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if it is small; else joined by shuffling."""
+    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table

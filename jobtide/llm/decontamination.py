@@ -19,10 +19,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.llm.buckets import small
+
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-#: Tables of up to so many rows of two integers are sent to every executor.
-BROADCAST_ROWS = 1_000_000
 
 
 def _once(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -57,11 +57,6 @@ def _hashed(text: str) -> Column:
     return _once(F.transform(_words(text), lambda w: F.xxhash64(w)), over)
 
 
-def _small(table: DataFrame) -> DataFrame:
-    """Marked for broadcast if it is stored and small; else joined by shuffling."""
-    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
-
-
 def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """``(doc_id, item_id, n_shingles, n_found, containment)`` of contaminated documents.
 
@@ -87,7 +82,7 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     known = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     candidates = (
         known.select("doc_id", F.explode(_hashed("text")).alias("shingle"))
-        .join(_small(lookup), "shingle")
+        .join(small(lookup), "shingle")
         .select("doc_id", "item_id")
         .distinct()
         .checkpoint()
@@ -97,9 +92,9 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
         return F.array_join(F.slice(all_words, i + 1, SHINGLE_WORDS), " ")
 
     asked = candidates.select("doc_id").distinct().checkpoint()
-    inside = known.join(_small(asked), "doc_id", "left_semi").select("doc_id", F.explode(_shingles("text", words)).alias("words"))
+    inside = known.join(small(asked), "doc_id", "left_semi").select("doc_id", F.explode(_shingles("text", words)).alias("words"))
     wanted = items.where("item_id is not null").select("item_id", F.explode(_shingles("text", words)).alias("words")).distinct().checkpoint()
-    found = inside.join(_small(wanted), "words").groupBy("doc_id", "item_id").agg(F.count_distinct("words").alias("n_found"))
+    found = inside.join(small(wanted), "words").groupBy("doc_id", "item_id").agg(F.count_distinct("words").alias("n_found"))
     sizes = wanted.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_shingles"))
     return (
         found.join(candidates, ["doc_id", "item_id"], "left_semi")

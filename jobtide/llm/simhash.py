@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.buckets import linked_to, tile_pairs
+from jobtide.llm.buckets import compare_tiles, linked_to, tile_pairs
 from jobtide.operators.components import connected_components
 
 SEED = 42
@@ -115,7 +115,7 @@ def link_fingerprints(prints: DataFrame, radius: int = 3, tile_rows: int = 2048)
                     dst.append(found[1])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (src, dst)], names=["src", "dst"])
 
-    edges = tiles.select("left", "right", "within").mapInArrow(links, "src long, dst long")
+    edges = compare_tiles(tiles.select("left", "right", "within"), links, "src long, dst long", tiles_at_once=512)
     components = connected_components(edges)
     named = groups.join(components, "node", "left").select(
         "fingerprint", F.coalesce("component", "node").alias("component_id")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.buckets import linked_to, tile_pairs
+from jobtide.llm.buckets import compare_tiles, linked_to, tile_pairs
 from jobtide.operators.components import connected_components
 
 #: Dimensions of a block, and a grid cell's width in ranges of the join.
@@ -166,13 +166,8 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, tile_rows: int = 4096
                 found = _tile_links(grid, b.as_py(), np.frombuffer(code.as_py(), "<i4"), *sides, cosine)
                 yield pa.RecordBatch.from_pydict(found)
 
-    found = (
-        tiles.select("size", "block", "cell", "within", "left", "right")
-        .mapInArrow(compare, "node long, links long, to long")
-        .groupBy("node", "to")
-        .agg(F.sum("links").alias("links"))
-        .checkpoint()
-    )
+    tiles = tiles.select("size", "block", "cell", "within", "left", "right")
+    found = compare_tiles(tiles, compare, "node long, links long, to long", tiles_at_once=32)
     components = connected_components(found.select(F.col("node").alias("src"), F.col("to").alias("dst")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = (
