@@ -20,16 +20,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.llm.buckets import small
+from jobtide.llm.expressions import once
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 
 
-def _once(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often body names it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _words(text: str) -> Column:
     """Lower-cased runs of letters and digits."""
     return F.filter(F.split(F.lower(F.col(text)), r"[^\p{L}\p{N}]+"), lambda w: w != "")
@@ -43,7 +39,7 @@ def _shingles(text: str, make: Callable[[Column, Column], Column]) -> Column:
         starts = F.when(last > 0, F.sequence(F.lit(0), last - 1)).otherwise(F.array().cast("array<int>"))
         return F.transform(starts, lambda i: make(words, i))
 
-    return _once(_words(text), over)
+    return once(_words(text), over)
 
 
 def _hashed(text: str) -> Column:
@@ -54,7 +50,7 @@ def _hashed(text: str) -> Column:
         starts = F.when(last > 0, F.sequence(F.lit(0), last - 1)).otherwise(F.array().cast("array<int>"))
         return F.transform(starts, lambda i: F.xxhash64(*[F.get(codes, i + k) for k in range(SHINGLE_WORDS)]))
 
-    return _once(F.transform(_words(text), lambda w: F.xxhash64(w)), over)
+    return once(F.transform(_words(text), lambda w: F.xxhash64(w)), over)
 
 
 def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:

@@ -16,6 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobtide.llm.buckets import small
+from jobtide.llm.expressions import once
+
 #: Leading tokens that choose a leaf.
 DEPTH = 3
 #: Shorter lines recur by chance and are no evidence of a template.
@@ -35,23 +38,23 @@ def _masked(line: Column) -> Column:
     return F.regexp_replace(F.trim(line), "[0-9]+", "0")
 
 
-def _leaf(masked: Column) -> Column:
-    words = F.split(masked, r"\s+", -1)
+def _leaf(words: Column) -> Column:
     return F.when(F.size(words) >= MIN_TOKENS, F.xxhash64(F.size(words), F.slice(words, 1, DEPTH)))
 
 
 def _parsed(docs: DataFrame) -> DataFrame:
     """One row for each line that reaches a leaf; equal rows of ``docs`` once."""
 
-    def parse(line: Column) -> Column:
-        masked = _masked(line)
-        return F.struct(_leaf(masked).alias("leaf"), F.xxhash64(masked).alias("line"))
+    def parse(masked: Column) -> Column:
+        leaf = once(F.split(masked, " "), _leaf)
+        return F.struct(leaf.alias("leaf"), F.xxhash64(masked).alias("line"))
 
-    lines = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.transform(F.split("text", "\n"), parse).alias("lines"))
+    lines = F.transform(F.split("text", "\n"), lambda line: once(_masked(line), parse))
     # How a document looks as a whole: two of its leaves, chosen by their hashes.
     leaves = F.col("lines.leaf")
     return (
-        lines.select(*_KEY, F.xxhash64(F.array_min(leaves), F.array_max(leaves)).alias("look"), F.posexplode("lines"))
+        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.explode(F.array(lines)).alias("lines"))
+        .select(*_KEY, F.xxhash64(F.array_min(leaves), F.array_max(leaves)).alias("look"), F.posexplode("lines"))
         .select(*_KEY, "look", F.col("pos").alias("line_no"), "col.leaf", "col.line")
         .where("leaf is not null")
     )
@@ -69,11 +72,11 @@ def _templates(docs: DataFrame, leaves: DataFrame) -> DataFrame:
     texts = (
         docs.select(F.explode(F.split("text", "\n")).alias("raw"))
         .select(_masked(F.col("raw")).alias("masked"))
-        .select("masked", _leaf(F.col("masked")).alias("leaf"))
-        .join(leaves, "leaf")
+        .select("masked", once(F.split("masked", " "), _leaf).alias("leaf"))
+        .join(small(leaves), "leaf")
         .groupBy("leaf", "masked")
         .agg(F.count(F.lit(1)).alias("n"))
-        .select("leaf", "n", F.xxhash64("masked").alias("line"), F.posexplode(F.split("masked", r"\s+", -1)).alias("pos", "token"))
+        .select("leaf", "n", F.xxhash64("masked").alias("line"), F.posexplode(F.split("masked", " ")).alias("pos", "token"))
         .checkpoint()
     )
     usual = (
@@ -96,7 +99,7 @@ def drop_boilerplate_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop("n_removed")
     lines = _parsed(docs).distinct().checkpoint()
-    templates = _templates(docs, _recurring(lines, "leaf", 0)).checkpoint()
+    templates = _templates(docs, _recurring(lines, "leaf", 0).checkpoint()).checkpoint()
     placed = lines.join(templates, ["leaf", "line"]).checkpoint()
     removed = (
         placed.join(_recurring(placed, "template", VARIETY), "template")
