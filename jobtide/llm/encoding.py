@@ -46,6 +46,10 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._mark = self._whole([" " + _MARK])[0]
+        # In some vocabularies a word's first token shows the space before it.
+        vocabulary = self._tokenizer.get_vocab()
+        self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._opens[[n for token, n in vocabulary.items() if token.startswith("Ġ")]] = True
         self.max_words, self.slice_bytes = max_words, slice_bytes
         self._reset()
 
@@ -74,24 +78,33 @@ class WordEncoder:
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of many words, encoded as one text, and where each word's end."""
+        if self._opens[self._mark[0]]:
+            ids = np.asarray(self._whole(["".join(words)])[0], np.uint32)
+            ends = np.append(np.flatnonzero(self._opens[ids])[1:], len(ids))
+        else:
+            ids = np.asarray(self._whole([(" " + _MARK).join(words) + " " + _MARK])[0], np.uint32)
+            after = np.flatnonzero(ids == self._mark[-1]) + 1
+            skip = len(self._mark)
+            keep = np.ones(len(ids), bool)
+            for k in range(1, skip + 1):
+                keep[after - k] = False
+            ids, ends = ids[keep], after - skip * np.arange(1, len(after) + 1)
+        if len(ends) != len(words):
+            raise ValueError("this vocabulary joins characters across spaces")
+        return ids, ends
+
     def _learn(self, words: list[str]) -> None:
         """Append words (with their leading space, if any) to the table."""
         plain = [w for w in words if w[:1] == " " and _MARK not in w]
         odd = [w for w in words if w[:1] != " " or _MARK in w]
         parts = [np.asarray(ids, np.uint32) for ids in self._whole(odd)]
         lengths = [len(p) for p in parts]
-        skip = len(self._mark)
         for i in range(0, len(plain), 2000):
-            some = plain[i : i + 2000]
-            ids = np.asarray(self._whole([(" " + _MARK).join(some) + " " + _MARK])[0], np.uint32)
-            after = np.flatnonzero(ids == self._mark[-1]) + 1
-            if len(after) != len(some):
-                raise ValueError("this vocabulary joins characters across spaces")
-            keep = np.ones(len(ids), bool)
-            for k in range(1, skip + 1):
-                keep[after - k] = False
-            parts.append(ids[keep])
-            lengths.extend((np.diff(after, prepend=0) - skip).tolist())
+            ids, ends = self._joined(plain[i : i + 2000])
+            parts.append(ids)
+            lengths.extend(np.diff(ends, prepend=0).tolist())
         old, used = len(self._known), int(self._ends[len(self._known) - 1]) if self._known else 0
         ends = used + np.cumsum(lengths)
         while len(self._ends) < old + len(words):

@@ -129,7 +129,8 @@ def write_token_table(
 def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
     """The blocks with ``start`` counted from the beginning of the corpus.
 
-    The running total is over one row for each writing task.
+    The running total has one row for each writing task, few enough to send to
+    every executor, so the blocks stay where they are read.
     """
     blocks = spark.read.parquet(path)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -139,7 +140,7 @@ def read_token_blocks(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.sum("n_ids").alias("n"))
         .select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     )
-    return blocks.join(parts, "part").withColumn("start", F.col("start") + F.col("before")).drop("before")
+    return blocks.join(F.broadcast(parts), "part").withColumn("start", F.col("start") + F.col("before")).drop("before")
 
 
 def document_index(blocks: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from jobtide.operators.components import connected_components
 #: Dimensions of a block, and a grid cell's width in ranges of the join.
 BLOCK = 4
 CELL_RANGES = 2.0
-_ROWS, _PAIRS = 1024, 1 << 18
+_ROWS, _PAIRS = 512, 1 << 17
 
 
 def rotation(size: int, seed: int = 5) -> np.ndarray:
@@ -76,15 +76,19 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _close(left: np.ndarray, right: np.ndarray, cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs at ``cosine`` or more, exactly: single precision only leaves out the far ones."""
+    """Pairs at ``cosine`` or more, exactly: single precision decides only what is far from it."""
     short, others = left.astype(np.float32), right.astype(np.float32).T
     i, j = [], []
     for at in range(0, len(left), _ROWS):
-        a, b = np.nonzero(short[at : at + _ROWS] @ others >= np.float32(cosine - 1e-4))
+        found = short[at : at + _ROWS] @ others
+        a, b = np.nonzero(found >= np.float32(cosine - 1e-4))
+        near = np.flatnonzero(found[a, b] < np.float32(cosine + 1e-4))
+        keep = np.ones(len(a), bool)
         a += at
-        sure = np.einsum("ij,ij->i", left[a], right[b]) >= cosine
-        i.append(a[sure])
-        j.append(b[sure])
+        for some in np.array_split(near, len(near) // _PAIRS + 1):
+            keep[some] = np.einsum("ij,ij->i", left[a[some]], right[b[some]]) >= cosine
+        i.append(a[keep].astype(np.int32))
+        j.append(b[keep].astype(np.int32))
     return np.concatenate(i), np.concatenate(j)
 
 
@@ -117,7 +121,7 @@ def _distinct(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, once.checkpoint()
 
 
-def link_vectors(vectors: DataFrame, cosine: float = 0.95, tile_rows: int = 4096) -> DataFrame:
+def link_vectors(vectors: DataFrame, cosine: float = 0.95, tile_rows: int = 2048) -> DataFrame:
     """``(vec_id, n_links, component_id)`` for ``vectors(vec_id, embedding)``.
 
     ``n_links`` counts the other rows at cosine ``cosine`` or more;
