@@ -13,6 +13,7 @@ from jobtide.llm import (
     line_templates,
     main_text,
     packing,
+    repeated_spans,
     simhash,
     token_files,
     toxicity,
@@ -45,6 +46,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def text_without_repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of every document without passages that earlier ones have."""
+    found = repeated_spans.remove_repeated_spans(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", repeated_spans.sha256_of().alias("kept_sha256"))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in training sequences of 4,096 tokens."""
     return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_path("word_bpe_49k.json"), end_id=2)
