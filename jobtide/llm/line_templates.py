@@ -104,13 +104,15 @@ def drop_boilerplate_lines(docs: DataFrame) -> DataFrame:
     removed = (
         placed.join(_recurring(placed, "template", VARIETY), "template")
         .groupBy(*_KEY)
-        .agg(F.collect_set("line_no").alias("removed"))
-        .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "removed")
+        .agg(F.collect_set("line_no").alias("lines"))
+        .select(*(F.col(c).alias(f"__cut_{c}") for c in [*_KEY, "lines"]))
     )
-    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("removed", i))
+    gone = F.col("__cut_lines")
+    kept = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains(gone, i))
+    same = F.col("doc_id").eqNullSafe(F.col("__cut_doc_id")) & (F.xxhash64("text") == F.col("__cut_text_hash"))
     return (
-        docs.join(removed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
-        .withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-        .withColumn("n_removed", F.coalesce(F.size("removed"), F.lit(0)))
-        .drop("_id", "_hash", "removed")
+        docs.join(removed, same, "left")
+        .withColumn("text", F.when(gone.isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
+        .withColumn("n_removed", F.when(gone.isNull(), 0).otherwise(F.size(gone)))
+        .drop(*removed.columns)
     )
