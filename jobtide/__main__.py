@@ -44,6 +44,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output")
     parser.add_argument("--master")
     parser.add_argument("--checkpoint-dir")
+    parser.add_argument("--store", help="lasting folder of daily_market_run, which then ingests only new pages")
+    parser.add_argument("--run-date", help="date of daily_market_run's report rows; today by default")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
 
@@ -59,7 +61,8 @@ def main(argv: list[str] | None = None) -> int:
     conf = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None
     existing = SparkSession.getActiveSession()
     spark = build_session(app_name=f"jobtide-{args.job}", master=args.master, conf=conf)
-    result = jobs[args.job](spark, args.data_dir)
+    daily = {"run_date": args.run_date, "store": args.store} if args.job == "daily_market_run" else {}
+    result = jobs[args.job](spark, args.data_dir, **daily)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

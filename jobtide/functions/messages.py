@@ -49,9 +49,20 @@ _NUMERIC = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 _ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+# Follows the value inside an array, to tell whether the value ended there.
+_END = "end of value"
+
+
 def parse_value(value: Column) -> Column:
-    """The message value as a VARIANT; NULL unless it is valid JSON."""
-    return F.try_parse_json(value.cast("string"))
+    """The message value as a VARIANT; NULL unless it is exactly one JSON value.
+
+    The parser by itself accepts text after a complete value, so the value is
+    parsed as the first item of an array whose second item must be the marker.
+    An object that names a field twice is ambiguous and counts as invalid.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), value.cast("string"), F.lit(f',"{_END}"]')))
+    ended = F.try_variant_get(items, "$[1]", "string") == _END
+    return F.when(ended, F.try_variant_get(items, "$[0]", "variant"))
 
 
 def is_object(parsed: Column) -> Column:

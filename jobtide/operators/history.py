@@ -204,3 +204,40 @@ def distinct_companies_by_board(jobs: DataFrame, rsd: float = DISTINCT_RSD) -> D
             F.count(F.lit(1)).alias("postings"),
         )
     )
+
+
+AD_CONTENT = ("position", "company", "address", "min_salary", "max_salary", "experience")
+
+
+def job_ad_versions(sightings: DataFrame) -> DataFrame:
+    """Each advertised job's versions in time, by its board's job id.
+
+    A day shows the job as its last stored row of that day does.  A version ends
+    when the content differs from the previous day the job was seen on; days it
+    was not seen on end nothing.
+    """
+    job = ["source", "job_id"]
+    content = F.struct(*AD_CONTENT)
+    days = (
+        sightings.where("job_id is not null")
+        .groupBy(*job, "query_day")
+        .agg(F.max_by(content, "sighting_id").alias("_content"))
+    )
+    in_time = Window.partitionBy(*job).orderBy("query_day")
+    starts = ~F.col("_content").eqNullSafe(F.lag("_content").over(in_time))
+    versions = (
+        days.withColumn("_starts", starts.cast("int"))
+        .withColumn("version", F.sum("_starts").over(in_time).cast("int"))
+        .groupBy(*job, "version")
+        .agg(
+            F.first("_content").alias("_content"),
+            F.min("query_day").alias("first_day"),
+            F.max("query_day").alias("last_day"),
+            F.count(F.lit(1)).alias("days_seen"),
+        )
+    )
+    latest = F.col("version") == F.max("version").over(Window.partitionBy(*job))
+    return versions.select(
+        *job, "version", *[F.col(f"_content.{c}").alias(c) for c in AD_CONTENT], "first_day", "last_day", "days_seen",
+        latest.alias("is_latest"),
+    )

@@ -2,14 +2,13 @@
 
 Pay in the postings depends mostly on seniority, which titles spell out in a
 word ("senior", "lead", "thực tập", ...).  The model learns that vocabulary
-instead of listing it: among the words of training titles that occur in at
-least ``min_support`` of the training rows, each title's *level word* is the
+instead of listing it: among the words that at least ``min_support`` training
+titles have, each title's *level word* is the
 one whose median pay lies farthest from the overall median.  The prediction
 for a row is the median pay of the training rows sharing its level word, or
 the overall median when its title has none.
 
-Everything is an aggregation or an equi-join on a word; the word table holds
-only words above the support threshold, so it stays small, and medians are
+Everything is an aggregation or an equi-join on a word, and medians are
 ``percentile_approx`` with partial aggregation.
 """
 
@@ -20,7 +19,8 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.text import ascii_fold, strip_whitespace
 
-MIN_SUPPORT = 0.01
+# Training rows that a word needs for a steady median, whatever the table's size.
+MIN_SUPPORT = 30
 # A word marks a level only if its median pay differs from the overall median
 # by at least this fraction of it.
 MIN_PULL = 0.1
@@ -35,12 +35,12 @@ def title_words(c) -> F.Column:
 
 
 def learn_level_words(
-    train: DataFrame, min_support: float = MIN_SUPPORT, min_pull: float = MIN_PULL
+    train: DataFrame, min_support: int = MIN_SUPPORT, min_pull: float = MIN_PULL
 ) -> tuple[DataFrame, float]:
     """Words of training titles with their pull, and the overall median pay.
 
     ``train`` has ``_words`` and ``max_salary``.  A word qualifies when at
-    least ``min_support`` of the training rows use it and its median pay lies
+    least ``min_support`` training rows use it and its median pay lies
     at least ``min_pull`` (relative) from the overall median; its pull is that
     distance.  Returns ``(word, pull)`` rows and the overall median.
     """
@@ -49,8 +49,7 @@ def learn_level_words(
     ).first()
     if overall is None or overall["n"] == 0:
         raise ValueError("no training rows with stated pay")
-    global_median, n_train = float(overall["m"]), int(overall["n"])
-    floor_count = max(1, int(min_support * n_train))
+    global_median = float(overall["m"])
     words = (
         train.select(F.explode("_words").alias("word"), "max_salary")
         .groupBy("word")
@@ -58,7 +57,7 @@ def learn_level_words(
             F.percentile_approx("max_salary", 0.5, MEDIAN_ACCURACY).alias("word_median"),
             F.count(F.lit(1)).alias("support"),
         )
-        .where(F.col("support") >= floor_count)
+        .where(F.col("support") >= min_support)
         .select("word", F.abs(F.col("word_median") - F.lit(global_median)).alias("pull"))
         .where(F.col("pull") >= min_pull * abs(global_median))
     )
@@ -76,7 +75,7 @@ def assign_levels(rows: DataFrame, words: DataFrame, key: str = "id") -> DataFra
     return rows.join(levels, key, "left").withColumn("level", F.coalesce("level", F.lit(NO_LEVEL)))
 
 
-def impute_max_salary(jobs: DataFrame, holdout_mod: int = 5, min_support: float = MIN_SUPPORT) -> DataFrame:
+def impute_max_salary(jobs: DataFrame, holdout_mod: int = 5, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Predicted maximum pay for held-out rows and rows whose pay is unstated.
 
     Training rows state pay (``max_salary > 0``) and have ``id`` not divisible
@@ -111,7 +110,7 @@ def impute_max_salary(jobs: DataFrame, holdout_mod: int = 5, min_support: float
     )
 
 
-def salary_by_title_level(jobs: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
+def salary_by_title_level(jobs: DataFrame, min_support: int = MIN_SUPPORT) -> DataFrame:
     """Stated maximum pay per learned seniority word, board and month.
 
     Level words are learned from every row with stated pay, as in the

@@ -1,27 +1,20 @@
 """Spreading CPU-heavy row work over the cluster's cores.
 
-A scan yields one partition per file split; a table stored as a few large
-row groups therefore arrives as a few partitions, and a regex- or
-JSON-heavy projection over it would run on a few cores.  ``spread`` adds a
-round-robin repartition only when a batch input has fewer partitions than
-the cluster has cores, which happens for small inputs; a large input already
-scans as many partitions and is left untouched, so nothing is shuffled at
-scale.  Streaming inputs are left alone.
-
-Apply it to a table scan, where counting partitions costs nothing; on a
-DataFrame that already went through a shuffle, counting would run the
-upstream stages first.
+A scan yields one partition per file split; a table stored as a few large row
+groups therefore arrives as a few partitions, and a regex- or JSON-heavy
+projection over it would run on a few cores.  Set ``spark.jobtide.scanPartitions``
+to deal such scans out round-robin to that many partitions.  Unset, as suits
+large inputs, a scan is left as it is; the plan never depends on input size.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+SCAN_PARTITIONS = "spark.jobtide.scanPartitions"
+
 
 def spread(df: DataFrame) -> DataFrame:
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """``df``, dealt out if the session asks for it; streams are left alone."""
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df if df.isStreaming or not partitions else df.repartition(int(partitions))

@@ -27,6 +27,27 @@ def postings_for_day(spark: SparkSession, data_dir: str, day: str = DEFAULT_DAY)
 POSTINGS_FOR_DAY_SQL = f"SELECT * FROM job_history WHERE query_day = DATE '{DEFAULT_DAY}'"
 
 
+def job_ad_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change history of every advertised job, by its board's job id."""
+    return hops.job_ad_versions(read_table(spark, data_dir, "job_sightings"))
+
+
+JOB_AD_VERSIONS_SQL = """
+WITH d AS (
+  SELECT * FROM job_sightings WHERE job_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY source, job_id, query_day ORDER BY sighting_id DESC) = 1),
+c AS (SELECT *, {'a': position, 'b': company, 'c': address, 'd': min_salary, 'e': max_salary, 'f': experience} AS content FROM d),
+s AS (SELECT *, CASE WHEN content IS DISTINCT FROM lag(content) OVER w OR row_number() OVER w = 1 THEN 1 ELSE 0 END AS starts
+      FROM c WINDOW w AS (PARTITION BY source, job_id ORDER BY query_day)),
+v AS (SELECT *, CAST(sum(starts) OVER (PARTITION BY source, job_id ORDER BY query_day) AS INTEGER) AS version FROM s)
+SELECT source, job_id, version, any_value(position) AS position, any_value(company) AS company, any_value(address) AS address,
+  any_value(min_salary) AS min_salary, any_value(max_salary) AS max_salary, any_value(experience) AS experience,
+  min(query_day) AS first_day, max(query_day) AS last_day, count(*) AS days_seen,
+  version = max(version) OVER (PARTITION BY source, job_id) AS is_latest
+FROM v GROUP BY source, job_id, version
+"""
+
+
 def daily_job_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored postings per calendar day, 0 for days without any."""
     return hops.daily_job_count(_jobs(spark, data_dir))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +21,10 @@ from jobtide.operators import snapshots as sops
 from jobtide.operators.parallel import spread
 from jobtide.plans.messages import ALL_REPORTS_SQL
 from jobtide.session import run_folder
+from jobtide.sinks.jobs_table import table_exists
 from jobtide.sinks.snapshots import SNAPSHOT_TABLES, ensure_table, read_snapshots, upsert_snapshots
 from jobtide.sources.tables import read_table
+from jobtide.sources.topics import read_topic
 
 DEFAULT_RUN_DATE = "2025-07-01"
 
@@ -174,6 +177,47 @@ def store_snapshots(
     return out
 
 
+def read_all_snapshots(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
+    """The three snapshot tables stacked (report, dim text)."""
+    parts = [
+        read_snapshots(spark, path, t).select(
+            F.lit(t).alias("report"), "id", "query_date", F.col(sops.TARGET_KEYS[t][0]).cast("string").alias("dim"), *sops.MEASURES
+        )
+        for t, path in tables.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def store_new_reports(
+    spark: SparkSession, messages: DataFrame, root: str, run_date: str, seeds: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Upsert what the streaming report ``messages`` brought since the last run.
+
+    The reading position lasts in ``root``.  Messages are first kept in a folder
+    of the run, each micro-batch in its own, so that the run's latest message of
+    a key wins however the batches fell, and a repeated batch or run leaves the
+    same tables.  Without new messages nothing changes.  Returns the tables.
+    """
+    tables = {t: os.path.join(root, name) for t, name in SNAPSHOT_TABLES.items()}
+    taken = os.path.join(root, "taken-reports", run_date)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(taken, f"batch={batch_id}"))
+
+    query = (
+        messages.writeStream.foreachBatch(keep)
+        .option("checkpointLocation", os.path.join(root, "checkpoints", "snapshots"))
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    for t, path in tables.items():
+        ensure_table(spark, path, t, (seeds or {}).get(t))
+    if table_exists(spark, taken):
+        store_snapshots(spark, sops.decode_reports(read_topic(spark, taken)), tables, run_date)
+    return read_all_snapshots(spark, tables)
+
+
 def store_report_snapshots(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
     """Whole snapshot job: report topics -> latest totals -> three upserted tables."""
     root = run_folder(spark, "snapshots")
