@@ -117,16 +117,10 @@ def daily_digest(jobs: DataFrame) -> DataFrame:
 def dedupe_job_history(jobs: DataFrame) -> DataFrame:
     """Keep the first stored copy (smallest id) of rows equal in every field.
 
-    Grouping treats NULLs as equal; the kept row travels as a struct so its
-    values come back exactly as stored.  Partial aggregation collapses a
-    posting copied very many times before the shuffle.
+    Grouping treats NULLs as equal, and the grouped fields are the row.  Partial
+    aggregation collapses a posting copied very many times before the shuffle.
     """
-    full = F.struct("id", *HISTORY_FIELDS)
-    return (
-        jobs.groupBy(*HISTORY_FIELDS)
-        .agg(F.min_by(full, F.col("id")).alias("_row"))
-        .select("_row.*")
-    )
+    return jobs.groupBy(*HISTORY_FIELDS).agg(F.min("id").alias("id")).select("id", *HISTORY_FIELDS)
 
 
 def posting_lifetimes(jobs: DataFrame) -> DataFrame:

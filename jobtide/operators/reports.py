@@ -52,25 +52,46 @@ def exp_report(exploded: DataFrame) -> DataFrame:
     return salary_report(exploded, "exp")
 
 
-def as_report_rows(report_df: DataFrame, report: str) -> DataFrame:
-    """A report in the stacked layout ``report, dim, measures``; dim is text."""
-    key = REPORT_KEYS[report]
-    return report_df.select(
-        F.lit(report).alias("report"), F.col(key).cast("string").alias("dim"), *MEASURES
+def grouped_reports(exploded: DataFrame) -> DataFrame:
+    """All three reports from one pass: ``report``, the three keys and the measures.
+
+    Grouping sets read (and decode) the postings once.  Only the report's own
+    key is set; the count runs over that key.
+    """
+    keys = list(REPORT_KEYS.values())
+    counts = [F.count(k).cast("bigint").alias(f"_n_{k}") for k in keys]
+    grouped = exploded.groupingSets([[k] for k in keys], *keys).agg(
+        *salary_measures(keys[0])[:-1], *counts, *[F.grouping(k).alias(f"_g_{k}") for k in keys]
     )
 
+    def of_report(value) -> Column:
+        """The value that ``value`` gives for the row's own report."""
+        return F.coalesce(*[F.when(F.col(f"_g_{k}") == 0, value(r, k)) for r, k in REPORT_KEYS.items()])
 
-def all_reports(exploded: DataFrame) -> DataFrame:
-    """The three reports stacked: report, dim, min/max/avg salary, total_jobs."""
-    parts = [as_report_rows(salary_report(exploded, r), r) for r in REPORT_KEYS]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return grouped.select(
+        of_report(lambda r, _: F.lit(r)).alias("report"),
+        *keys,
+        *MEASURES[:-1],
+        of_report(lambda _, k: F.col(f"_n_{k}")).alias("total_jobs"),
+    )
 
 
-def report_messages(report_df: DataFrame, report: str) -> DataFrame:
-    """Report rows as report-topic messages: topic and JSON value, NULLs omitted."""
-    topic, dim = msg.REPORT_TOPICS[report]
-    value = msg.report_to_json(dim, F.col(REPORT_KEYS[report]), {m: F.col(m) for m in MEASURES})
-    return report_df.select(F.lit(topic).alias("topic"), msg.utf8(value).alias("value"))
+def all_reports(exploded: DataFrame) -> DataFrame:
+    """The three reports stacked: report, dim, min/max/avg salary, total_jobs."""
+    dim = F.coalesce(*[F.col(k).cast("string") for k in REPORT_KEYS.values()])
+    return grouped_reports(exploded).select("report", dim.alias("dim"), *MEASURES)
+
+
+def report_messages(exploded: DataFrame) -> DataFrame:
+    """All report rows as report-topic messages: topic and JSON value, NULLs omitted."""
+    measures = {m: F.col(m) for m in MEASURES}
+    topic = value = None
+    for report, key in REPORT_KEYS.items():
+        name, dim = msg.REPORT_TOPICS[report]
+        own, text = F.col("report") == report, msg.utf8(msg.report_to_json(dim, F.col(key), measures))
+        topic = F.when(own, name) if topic is None else topic.when(own, name)
+        value = F.when(own, text) if value is None else value.when(own, text)
+    return grouped_reports(exploded).select(topic.alias("topic"), value.alias("value"))
 
 
 def city_board_pivot(exploded: DataFrame) -> DataFrame:

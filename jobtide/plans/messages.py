@@ -128,9 +128,7 @@ SELECT 'exp', CAST(final_exp AS VARCHAR), min_salary, max_salary, avg_salary, to
 
 def report_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three reports encoded as report-topic messages (topic, JSON value)."""
-    exploded = _exploded(spark, data_dir)
-    parts = [rops.report_messages(rops.salary_report(exploded, r), r) for r in rops.REPORT_KEYS]
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return rops.report_messages(_exploded(spark, data_dir))
 
 
 def city_board_pivot(spark: SparkSession, data_dir: str) -> DataFrame:

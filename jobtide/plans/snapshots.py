@@ -103,7 +103,8 @@ def upsert_target(
 def _upsert_job(spark: SparkSession, data_dir: str, target: str, run_date: str) -> DataFrame:
     table_name = SNAPSHOT_TABLES[target]
     path = os.path.join(run_folder(spark, "snapshots"), table_name)
-    latest = sops.latest_report_rows(sops.decode_reports(_reports(spark, data_dir)))
+    # Kept, as the upsert reads the rows several times.
+    latest = sops.latest_report_rows(sops.decode_reports(_reports(spark, data_dir))).checkpoint()
     return upsert_target(spark, latest, target, path, run_date, seed=read_table(spark, data_dir, table_name))
 
 
