@@ -26,7 +26,8 @@ UNDETERMINED = "und"
 BUCKET_BITS = 15
 ORDERS = (1, 2, 3, 4)
 _PAD = max(ORDERS) - 1
-_CHUNK = 4 << 20
+# Texts, and bytes of them, worked on at once.
+_ROWS, _CHUNK = 500, 1 << 20
 
 
 def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -63,6 +64,9 @@ class LanguageModel:
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """Probabilities of the languages for each text, from all of its bytes."""
+        return np.concatenate([self._scores(texts.slice(at, _ROWS)) for at in range(0, len(texts), _ROWS)])
+
+    def _scores(self, texts: pa.Array) -> np.ndarray:
         data, begins, ends = _bytes_of(texts)
         sums = np.zeros((len(ends), self.weights.shape[1]))
         for at in range(_PAD, len(data), _CHUNK):
