@@ -171,3 +171,9 @@ class WordEncoder:
 def word_encoder(path: str) -> WordEncoder:
     """The worker process's encoder for a vocabulary file, kept between tasks."""
     return WordEncoder(path)
+
+
+def release_memory() -> None:
+    """Give back what earlier tasks of other operators left in this worker process."""
+    word_encoder.cache_clear()
+    pa.default_memory_pool().release_unused()

@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from jobtide.llm.encoding import release_memory
 
 UNDETERMINED = "und"
 BUCKET_BITS = 15
@@ -173,6 +174,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def rows(batches):
+        release_memory()
         known = shared.value
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.llm.buckets import compare_tiles, linked_to, tile_pairs
+from jobtide.llm.encoding import release_memory
 from jobtide.operators.components import connected_components
 
 SEED = 42
@@ -55,6 +56,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     """``(doc_id, fingerprint)`` of each row's whole text, the 64 bits as a long."""
 
     def rows(batches):
+        release_memory()
         for batch in batches:
             found = np.array([fingerprint(t.as_py(), shingle_words) for t in batch.column(1)], np.uint64)
             yield pa.RecordBatch.from_arrays(
@@ -103,6 +105,7 @@ def link_fingerprints(prints: DataFrame, radius: int = 3, tile_rows: int = 2048)
         return out
 
     def links(batches):
+        release_memory()
         for batch in batches:
             left, right = tile(batch.column(0)), tile(batch.column(1))
             a, b = (np.cumsum([0, *batch.column(k).value_lengths().to_pylist()]) for k in (0, 1))
