@@ -7,22 +7,25 @@ leader, whose elastic-net penalty keeps only the n-grams that tell languages
 apart.  A temperature fitted on rows kept from training turns its scores into
 probabilities.
 
-The model is fitted on a bounded sample of labelled rows; prediction reads
-every text whole, as array operations over a batch of texts.
+The document frequencies count every text.  The weights are fitted on a bounded
+sample of labelled rows; prediction reads every text whole, as array operations
+over a batch of texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from jobtide.llm.encoding import release_memory
+from jobtide.llm.sampling import sampled_ids
 
 UNDETERMINED = "und"
 BUCKET_BITS = 15
@@ -30,6 +33,7 @@ ORDERS = (1, 2, 3, 4)
 _PAD = max(ORDERS) - 1
 # Texts, and bytes of them, worked on at once.
 _ROWS, _CHUNK = 500, 1 << 20
+_LETTER = r"\p{L}"
 
 
 def _bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -55,6 +59,20 @@ def _buckets(data: np.ndarray, order: int) -> np.ndarray:
     return ((code + np.uint32(order)) * np.uint32(2654435761)) >> np.uint32(32 - BUCKET_BITS)
 
 
+def _parts(texts: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The n-gram buckets of all texts, one order and a bounded part at a time.
+
+    With them go the texts that the part covers and where each begins in it.
+    """
+    data, begins, ends = _bytes_of(texts)
+    for at in range(_PAD, len(data), _CHUNK):
+        part = data[at - _PAD : at + _CHUNK]
+        i, j = np.searchsorted(ends, at, "right"), np.searchsorted(begins, at + _CHUNK)
+        cuts = np.maximum(begins[i:j] - at, 0)
+        for order in ORDERS:
+            yield slice(i, j), cuts, _buckets(part, order)[_PAD:]
+
+
 @dataclass
 class LanguageModel:
     """Class weights for each n-gram bucket, the inverse document frequency included."""
@@ -69,38 +87,73 @@ class LanguageModel:
         return np.concatenate([self._scores(texts.slice(at, _ROWS)) for at in range(0, len(texts), _ROWS)])
 
     def _scores(self, texts: pa.Array) -> np.ndarray:
-        data, begins, ends = _bytes_of(texts)
-        sums = np.zeros((len(ends), self.weights.shape[1]))
-        for at in range(_PAD, len(data), _CHUNK):
-            part = data[at - _PAD : at + _CHUNK]
-            i, j = np.searchsorted(ends, at, "right"), np.searchsorted(begins, at + _CHUNK)
-            cuts = np.maximum(begins[i:j] - at, 0)
-            for order in ORDERS:
-                sums[i:j] += np.add.reduceat(self.weights[_buckets(part, order)[_PAD:]], cuts, axis=0)
+        sums = np.zeros((len(texts), self.weights.shape[1]))
+        for covered, cuts, buckets in _parts(texts):
+            sums[covered] += np.add.reduceat(self.weights[buckets], cuts, axis=0)
         logits = sums[:, :-1] / np.maximum(sums[:, -1:], 1e-12) + self.bias
         logits = (logits - logits.max(1, keepdims=True)) / self.temperature
         odds = np.exp(logits)
         return odds / odds.sum(1, keepdims=True)
 
 
+def count_documents(texts: pa.Array) -> np.ndarray:
+    """How many of the texts have an n-gram in each bucket."""
+    total = np.zeros(1 << BUCKET_BITS, np.int64)
+    for at in range(0, len(texts), _ROWS):
+        some = texts.slice(at, _ROWS)
+        present = np.zeros((len(some), 1 << BUCKET_BITS), bool)
+        for covered, cuts, buckets in _parts(some):
+            rows = np.repeat(np.arange(covered.start, covered.stop), np.diff(cuts, append=len(buckets)))
+            present[rows, buckets] = True
+        total += present.sum(0)
+    return total
+
+
+def document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
+    """The number of texts with letters, and ``count_documents`` over them all."""
+
+    def counts(batches):
+        release_memory()
+        n, total = 0, np.zeros(1 << BUCKET_BITS, np.int64)
+        for batch in batches:
+            n += len(batch)
+            total += count_documents(batch.column(0))
+        # Bucket -1 stands for the texts themselves.
+        buckets = np.arange(-1, len(total), dtype=np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(buckets), pa.array(np.append(n, total))], names=["bucket", "n"])
+
+    texts = docs.where(F.col("text").rlike(_LETTER)).select("text")
+    found = np.zeros((1 << BUCKET_BITS) + 1, np.int64)
+    for row in texts.mapInArrow(counts, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect():
+        found[row.bucket + 1] = row.n
+    return int(found[0]), found[1:]
+
+
 def _counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     data, _, _ = _bytes_of(pa.array([text]))
     return np.unique(np.concatenate([_buckets(data, n)[_PAD:] for n in ORDERS]), return_counts=True)
 
 
 def fit_language_model(
-    texts: list[str], languages: list[str], alpha: float = 1.0, l1: float = 1e-3, l2: float = 1e-2, epochs: int = 4
+    texts: list[str],
+    languages: list[str],
+    frequencies: tuple[int, np.ndarray] | None = None,
+    alpha: float = 1.0,
+    l1: float = 1e-3,
+    l2: float = 1e-2,
+    epochs: int = 4,
 ) -> LanguageModel:
-    """Train on labelled texts; every fifth is kept for the temperature."""
+    """Train on labelled texts; every fifth is kept for the temperature.
+
+    ``frequencies`` are those of the corpus, by default of ``texts`` alone.
+    """
     names = sorted(set(languages))
     if not names:
         return LanguageModel([], np.zeros((1 << BUCKET_BITS, 1)), np.zeros(0), 1.0)
     k, size = len(names), 1 << BUCKET_BITS
     rows = [_counts(t) for t in texts]
-    frequency = np.zeros(size)
-    for buckets, _ in rows:
-        frequency[buckets] += 1
-    idf = np.log((1 + len(rows)) / (1 + frequency)) + 0.05
+    n_texts, frequency = frequencies or (len(texts), count_documents(pa.array(texts)))
+    idf = np.log((1 + n_texts) / (1 + frequency)) + 0.05
     # Scaled so that weights of order one matter.
     features = [(b, 100 * (c * idf[b]) / (c * idf[b]).sum()) for b, c in rows]
     labels = np.array([names.index(x) for x in languages])
@@ -142,27 +195,19 @@ def fit_language_model(
 
 
 def train_language_model(labelled: DataFrame, rows_per_language: int = 600) -> LanguageModel:
-    """Fit on at most ``rows_per_language`` rows of each language in ``lang``.
+    """Fit on at most ``rows_per_language`` documents of each language in ``lang``.
 
-    The rows are those with the smallest hashes of ``doc_id``, so the sample is
-    spread over the table and the same in every run.
+    Document frequencies come from all texts of ``labelled``.
     """
-    first = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labelled.where("lang is not null and doc_id is not null")
-        .select("doc_id", "lang", F.row_number().over(first).alias("n"))
-        .where(F.col("n") <= rows_per_language)
-        .select("doc_id")
-        .distinct()
-    )
-    ids = [r.doc_id for r in chosen.collect()]
+    ids = sampled_ids(labelled, "lang", rows_per_language)
     rows = (
-        labelled.where(F.col("doc_id").isin(ids) & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        labelled.where(F.col("doc_id").isin(ids) & F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
         .select("doc_id", "lang", "text")
+        .distinct()
         .collect()
     )
     rows.sort(key=lambda r: (r.doc_id, r.lang, r.text))
-    return fit_language_model([r.text for r in rows], [r.lang for r in rows])
+    return fit_language_model([r.text for r in rows], [r.lang for r in rows], document_frequencies(labelled))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -179,7 +224,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         known = shared.value
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index("text"))
-            letters = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False)
+            letters = pc.fill_null(pc.match_substring_regex(texts, _LETTER), False)
             if known.languages and len(texts):
                 p = known.scores(texts)
                 names = pa.array(known.languages).take(pa.array(p.argmax(1)))

@@ -18,10 +18,12 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from jobtide.llm.sampling import sampled_ids
+
 WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*")
 QUOTES = "\"“”„«»‘`"
 MIN_STEM, EDIT_FROM = 4, 5
@@ -194,17 +196,18 @@ def fit_toxicity_model(toxic: list[str], clean: list[str], l2: float = 0.3) -> T
 
 
 def train_toxicity_model(labelled: DataFrame, max_toxic: int = 3000, max_clean: int = 6000) -> ToxicityModel:
-    """Fit on at most so many rows of each label, those with the smallest hashes
-    of ``doc_id``.  ``labelled`` has ``doc_id``, ``text`` and ``toxic``."""
-    first = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labelled.where("toxic in (0, 1) and doc_id is not null")
-        .select("doc_id", "toxic", F.row_number().over(first).alias("n"))
-        .where(F.col("n") <= F.when(F.col("toxic") == 1, max_toxic).otherwise(max_clean))
+    """Fit on at most so many documents of each label.
+
+    ``labelled`` has ``doc_id``, ``text`` and ``toxic``, 0 or 1.
+    """
+    ids = sampled_ids(labelled, "toxic", {1: max_toxic, 0: max_clean})
+    rows = (
+        labelled.where(F.col("doc_id").isin(ids) & F.col("toxic").isin(0, 1))
+        .select("doc_id", "text", "toxic")
+        .distinct()
+        .collect()
     )
-    ids = [r.doc_id for r in chosen.select("doc_id").distinct().collect()]
-    rows = labelled.where(F.col("doc_id").isin(ids) & F.col("toxic").isin(0, 1)).select("doc_id", "text", "toxic").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.toxic))
+    rows.sort(key=lambda r: (r.doc_id, r.toxic, r.text or ""))
     return fit_toxicity_model(*([r.text or "" for r in rows if r.toxic == y] for y in (1, 0)))
 
 
