@@ -1,6 +1,6 @@
 """Preparing text corpora for language-model training.
 
 Every module holds one operator that takes and returns DataFrames;
-``queries`` applies them to the stored tables.  Nothing else in the package
-imports this one.
+``queries`` applies them to the stored tables.  Of this package, the other ones
+import only ``buckets``.
 """
