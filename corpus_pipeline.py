@@ -18,8 +18,14 @@ from jobtide.session import run_folder
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in no language: those whose text is null or has no letter."""
-    found = language_id.identify_language(docs, language_id.train_language_model(docs))
+    """Drop documents in no language: those whose text is null or has no letter.
+
+    Without any labelled text there is no language to tell, and the text decides alone.
+    """
+    model = language_id.train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language_id.identify_language(docs, model)
     return found.where(F.col("lang_pred") != language_id.UNDETERMINED).select(*docs.columns)
 
 

@@ -27,6 +27,13 @@ def test_whole_run_keeps_clean_documents_once(spark, data):
     assert {r.doc_id for r in packed.select("doc_id").collect()} == set(range(30))
 
 
+def test_documents_without_labels_stay(spark):
+    # Documents made up for the test.
+    rows = [(1, "a text in some language", None, None, 23), (2, "123 456", None, None, 7), (3, None, None, None, 0), (4, "Đà", None, None, 2)]
+    found = corpus_pipeline.identify_language(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert {r.doc_id for r in found.collect()} == {1, 4}
+
+
 def test_stages_keep_the_columns_and_take_empty_tables(spark, data):
     empty = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES[:-1]:
