@@ -59,32 +59,41 @@ class Block:
     article: int
 
 
-def _is_furniture(name: str, tag: str, in_article: bool) -> bool:
+def _is_furniture(name: str, tag: str, in_article: bool) -> int:
+    """2 for furniture, 1 if only a part of a name says so, as in ``has-sidebar``, else 0."""
     if name in FURNITURE or name == "header" and not in_article:
-        return True
+        return 2
     if name in ("html", "body", "article", "main"):
-        return False
+        return 0
     words: set[str] = set()
+    names: set[str] = set()
     for m in _HINTS.finditer(tag):
         value = (m[1] or m[2] or m[3] or "").lower()
         key = m[0].split("=")[0].strip().lower()
         if key == "hidden" or key == "aria-hidden" and value == "true":
-            return True
+            return 2
         if key == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value):
-            return True
+            return 2
         if key in ("class", "id", "role"):
+            names.update(value.split())
             words.update(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", m[1] or m[2] or m[3] or "").lower()))
-    return bool(words & FURNITURE_WORDS) and not words & {"article", "articlebody"}
+    if not words & FURNITURE_WORDS or words & {"article", "articlebody"}:
+        return 0
+    return 2 if names & FURNITURE_WORDS else 1
 
 
 def blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, decoded, white space collapsed."""
     found: list[Block] = []
+    # For each block the open elements that only a part of a name calls furniture.
+    within: list[tuple[int, ...]] = []
     parts: list[str] = []
     linked = 0
-    # Open elements that matter: (name, furniture, article number).
-    stack: list[tuple[str, bool, int]] = []
+    # Open elements that matter: (name, furniture, article number, doubtful elements).
+    stack: list[tuple[str, bool, int, tuple[int, ...]]] = []
     furniture, article, articles, links = False, 0, 0, 0
+    doubtful: tuple[int, ...] = ()
+    doubts = 0
     skip_until = ""
 
     def close() -> None:
@@ -92,6 +101,7 @@ def blocks(page: str) -> list[Block]:
         text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
         if text:
             found.append(Block(text, max(0, len(text) - linked), furniture, article))
+            within.append(doubtful)
         parts.clear()
         linked = 0
 
@@ -124,10 +134,10 @@ def blocks(page: str) -> list[Block]:
                 if stack[i][0] == name:
                     if name in INLINE and any(s[0] not in INLINE for s in stack[i:]):
                         break
-                    if name in INLINE and stack[i][1]:
+                    if name in INLINE and (stack[i][1] or stack[i][3]):
                         close()
                     del stack[i:]
-                    furniture, article = (stack[-1][1], stack[-1][2]) if stack else (False, 0)
+                    furniture, article, doubtful = stack[-1][1:] if stack else (False, 0, ())
                     break
             continue
         if name in RAW:
@@ -143,19 +153,30 @@ def blocks(page: str) -> list[Block]:
         own = _is_furniture(name, tag, article > 0)
         if name in INLINE and not own:
             continue
-        if own and not furniture and name in INLINE:
+        if own and not (furniture or doubtful) and name in INLINE:
             close()
         if name in ("article", "main") and not furniture:
             articles += 1
             article = articles
         if name in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack and stack[-1][0] == name:
             stack.pop()
-            furniture = stack[-1][1] if stack else False
-        furniture = furniture or own
-        stack.append((name, furniture, article))
+            furniture, doubtful = (stack[-1][1], stack[-1][3]) if stack else (False, ())
+        furniture = furniture or own == 2
+        if own == 1:
+            doubts += 1
+            doubtful = (*doubtful, doubts)
+        stack.append((name, furniture, article, doubtful))
     if not skip_until:
         parts.append(page[at:])
     close()
+    # An element that holds most of the page's text is the page, not its furniture.
+    held = [0] * (doubts + 1)
+    for block, elements in zip(found, within):
+        if not block.furniture:
+            for e in (0, *elements):
+                held[e] += block.plain
+    for block, elements in zip(found, within):
+        block.furniture = block.furniture or any(2 * held[e] <= held[0] for e in elements)
     return found
 
 

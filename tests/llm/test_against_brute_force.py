@@ -199,3 +199,14 @@ def test_main_text_without_article_markup():
 def test_linked_to_names_the_smallest():
     i, j = np.array([4, 3, 6]), np.array([3, 1, 7])
     assert buckets.linked_to(i, j, 8).tolist() == [0, 1, 2, 1, 1, 5, 6, 6]
+
+
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "comments-open"])
+@pytest.mark.parametrize("element", ["article", "div"])
+def test_main_text_within_a_wrapper_named_after_furniture(name, element):
+    text = "A paragraph of the article that goes on for quite a while, with one more clause. " * 3
+    page = (
+        f'<body><div class="{name}"><{element}><p>{text}</p></{element}><div class="comments"><p>{text * 9}</p></div></div>'
+        '<div class="site-footer"><p>Imprint and contact</p></div></body>'
+    )
+    assert main_text.main_text(page) == text.strip()
