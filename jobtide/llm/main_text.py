@@ -1,8 +1,9 @@
 """The main text of web pages, by the distribution of text over their blocks.
 
 Markup is stripped into blocks of text, one for each paragraph-like element.
-Each block's length, links and page furniture not counted, is summed over a
-sliding window of blocks.  The article lies between the point where those sums
+Where the markup names an article, its blocks are the text.  Elsewhere each
+block's length, links and page furniture not counted, is summed over a sliding
+window of blocks.  The article lies between the point where those sums
 surge and the point where they dive for good; everything between the two is
 kept, short paragraphs included, except the furniture that stands inside it.
 """
@@ -181,7 +182,8 @@ def blocks(page: str) -> list[Block]:
 
 
 def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str:
-    """Blocks between surge and dive, joined by an empty line."""
+    """The article's blocks, joined by an empty line: all of them where the markup
+    names an article, else those between surge and dive."""
     if not page:
         return ""
     found = blocks(page)
@@ -191,8 +193,10 @@ def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str
             size[b.article] = size.get(b.article, 0) + len(b.text)
     # Where the markup names articles, only the one with most text counts, its
     # links too; elsewhere links are taken for menus.
-    chosen = max(size, key=lambda a: (size[a], -a)) if size else 0
-    lengths = np.array([0 if b.furniture or b.article != chosen else len(b.text) if chosen else b.plain for b in found])
+    if size:
+        chosen = max(size, key=lambda a: (size[a], -a))
+        return "\n\n".join(b.text for b in found if not b.furniture and b.article == chosen)
+    lengths = np.array([0 if b.furniture else b.plain for b in found])
     if not lengths.any():
         return ""
     sums = np.convolve(lengths, np.ones(window, int))[window - 1 :]
@@ -202,7 +206,7 @@ def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str
         start -= 1
     while end + 1 < len(found) and lengths[end + 1]:
         end += 1
-    return "\n\n".join(b.text for b in found[start : end + 1] if not b.furniture and b.article == chosen)
+    return "\n\n".join(b.text for b in found[start : end + 1] if not b.furniture)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -210,3 +210,10 @@ def test_main_text_within_a_wrapper_named_after_furniture(name, element):
         '<div class="site-footer"><p>Imprint and contact</p></div></body>'
     )
     assert main_text.main_text(page) == text.strip()
+
+
+def test_main_text_keeps_short_ends_of_an_article():
+    text = "A paragraph of the article that goes on for quite a while, with one more clause."
+    aside = "<aside>Buy now</aside>"
+    page = f"<article><h1>News</h1>{aside * 3}<p>{text}</p>{aside}<p>The end.</p></article><p>{text}</p>"
+    assert main_text.main_text(page) == f"News\n\n{text}\n\nThe end."
