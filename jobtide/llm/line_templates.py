@@ -28,6 +28,9 @@ MIN_DOCS = 8
 #: Their least share of all documents with the template.  Slightly changed
 #: copies of one document look different now and then; this tells them apart.
 VARIETY = 0.2
+#: Or their least share of the different texts with it, where exact copies and
+#: repeats within a text count once.  Changed copies are a larger part of these.
+TEXT_VARIETY = 0.8
 #: Share of positions at which a line agrees with its leaf's template.
 SIMILARITY = 0.7
 
@@ -62,9 +65,11 @@ def _parsed(docs: DataFrame) -> DataFrame:
 
 def _recurring(lines: DataFrame, template: str, variety: float) -> DataFrame:
     """Templates that documents of at least ``MIN_DOCS`` different looks carry."""
-    by_look = lines.groupBy(template, "look").agg(F.count(F.lit(1)).alias("n"))
-    counts = by_look.groupBy(template).agg(F.count(F.lit(1)).alias("looks"), F.sum("n").alias("n"))
-    return counts.where((F.col("looks") >= MIN_DOCS) & (F.col("looks") >= variety * F.col("n"))).select(template)
+    by_text = lines.groupBy(template, "look", "text_hash").agg(F.count(F.lit(1)).alias("n"))
+    by_look = by_text.groupBy(template, "look").agg(F.count(F.lit(1)).alias("texts"), F.sum("n").alias("n"))
+    counts = by_look.groupBy(template).agg(F.count(F.lit(1)).alias("looks"), F.sum("texts").alias("texts"), F.sum("n").alias("n"))
+    varied = (F.col("looks") >= variety * F.col("n")) | (F.col("looks") >= TEXT_VARIETY * F.col("texts"))
+    return counts.where((F.col("looks") >= MIN_DOCS) & varied).select(template)
 
 
 def _templates(docs: DataFrame, leaves: DataFrame) -> DataFrame:

@@ -117,6 +117,17 @@ def test_boilerplate_goes_and_copied_documents_stay(spark):
     assert all(found[100 + i].text == copies for i in range(50))
 
 
+def test_boilerplate_goes_however_often_one_document_is_copied(spark):
+    texts = _texts(40, 11)
+    notice = "Printed on page {} of the daily paper"
+    rows = [(i, f"{t}\n{notice.format(i)}\n{t[::-1]}") for i, t in enumerate(texts[:20])]
+    rows += [(100 + i, rows[0][1]) for i in range(300)]
+    log = "\n".join(notice.format(i) for i in range(9))
+    rows += [(500 + i, f"{t}\n{log}") for i, t in enumerate(texts[20:])]
+    found = line_templates.drop_boilerplate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all("daily paper" not in r.text and r.n_removed == (9 if r.doc_id >= 500 else 1) for r in found)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_equals_the_tokenizer(name):
     if not os.environ.get("TOKENIZER_DIR"):
