@@ -19,8 +19,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.buckets import small
 from jobtide.llm.expressions import once
+from jobtide.operators.buckets import small
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8

@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.buckets import small
 from jobtide.llm.expressions import once
+from jobtide.operators.buckets import small
 
 #: Leading tokens that choose a leaf.
 DEPTH = 3

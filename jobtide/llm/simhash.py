@@ -17,8 +17,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.buckets import compare_tiles, linked_to, tile_pairs
 from jobtide.llm.encoding import release_memory
+from jobtide.operators.buckets import compare_tiles, linked_to, tile_pairs
 from jobtide.operators.components import connected_components
 
 SEED = 42

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.buckets import compare_tiles, linked_to, tile_pairs
+from jobtide.operators.buckets import compare_tiles, linked_to, tile_pairs
 from jobtide.operators.components import connected_components
 
 #: Dimensions of a block, and a grid cell's width in ranges of the join.

@@ -9,8 +9,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from jobtide.llm import buckets, decontamination, encoding, line_templates, main_text, packing, repeated_spans, simhash
+from jobtide.llm import decontamination, encoding, line_templates, main_text, packing, repeated_spans, simhash
 from jobtide.llm import token_files, toxicity, vector_links
+from jobtide.operators import buckets
 
 
 def _texts(n, seed, words=60):
