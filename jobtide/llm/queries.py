@@ -15,6 +15,7 @@ from jobtide.llm import (
     packing,
     repeated_spans,
     simhash,
+    token_alignment,
     token_files,
     toxicity,
     vector_links,
@@ -95,3 +96,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.train_language_model(docs.where(_fold(3) != 1))
     found = language_id.identify_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def tokenizer_correspondence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document's tokens of a byte-level and a sentencepiece vocabulary correspond."""
+    folder = run_folder(spark, "token-alignment")
+    files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
+    return token_alignment.align_tokens(spark, _table(spark, data_dir, "documents"), folder, *files)
