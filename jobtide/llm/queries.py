@@ -12,6 +12,7 @@ from jobtide.llm import (
     language_id,
     line_templates,
     main_text,
+    mixing,
     packing,
     repeated_spans,
     simhash,
@@ -103,3 +104,11 @@ def tokenizer_correspondence(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "token-alignment")
     files = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model")
     return token_alignment.align_tokens(spark, _table(spark, data_dir, "documents"), folder, *files)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document a mix of all sources takes, by weights of 3, 1 and 2 in turn."""
+    n_words = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
+    weight = F.element_at(F.array(*map(F.lit, (3, 1, 2))), (F.col("source_no") % 3 + 1).cast("int"))
+    _, found = mixing.mix_sources(_table(spark, data_dir, "documents"), n_words, weight, share=1.5, most=2.0)
+    return found.drop("row")
