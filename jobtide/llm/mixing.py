@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.llm.running_totals import with_total_before
+from jobtide.llm.running_totals import with_totals_before
 from jobtide.operators.ids import assign_ids
 
 #: Rows that one part of a source's shuffled documents or slots has, on average.
@@ -69,9 +69,9 @@ def _times(value: Column, factor: int, modulus: int) -> Column:
 def slots(sources: DataFrame, block_words: int) -> DataFrame:
     """``(slot, source_no, block)``: the order in which the mix takes the sources' blocks."""
     shares = sources.select("source_no", F.ceil(F.round("target") / block_words).alias("blocks")).where("blocks > 0")
-    laid = with_total_before(
+    laid = with_totals_before(
         shares.withColumn("part", F.floor(F.col("source_no") / PART_ROWS)).withColumn("all", F.lit(0)),
-        ["all"], "part", ["source_no"], F.col("blocks"), "first",
+        ["all"], "part", ["source_no"], {"first": F.col("blocks")},
     ).checkpoint()
     n_blocks = laid.agg(F.sum("blocks")).first()[0] or 0
     _, f, inverse = _fibonacci(n_blocks)
@@ -84,7 +84,7 @@ def slots(sources: DataFrame, block_words: int) -> DataFrame:
     timed = points.select("source_no", _times(F.col("point"), inverse, f).alias("slot"))
     # A source's slots are about evenly spread, so parts of equal time have bounded rows.
     timed = timed.withColumn("part", F.floor(F.col("slot") / PART_ROWS))
-    return with_total_before(timed, ["source_no"], "part", ["slot"], F.lit(1), "block").select("slot", "source_no", "block")
+    return with_totals_before(timed, ["source_no"], "part", ["slot"], {"block": F.lit(1)}).select("slot", "source_no", "block")
 
 
 def schedule(sized: DataFrame, sources: DataFrame, block_words: int, seed: int) -> DataFrame:
@@ -106,7 +106,7 @@ def schedule(sized: DataFrame, sources: DataFrame, block_words: int, seed: int)
     shuffled = passes.withColumn("place", place).withColumn(
         "part", F.floor((F.col("place") / 2.0**64 + 0.5) * F.ceil(F.col("n_docs") / PART_ROWS))
     )
-    laid = with_total_before(shuffled, ["source_no", "pass"], "part", ["place", "doc_id", "size", "row"], size, "at")
+    laid = with_totals_before(shuffled, ["source_no", "pass"], "part", ["place", "doc_id", "size", "row"], {"at": size})
     stream = laid.select(
         "row", "source_no", (at + F.col("pass") * F.col("source_size")).alias("at"), "size", F.round("target").cast("long").alias("end")
     ).where("at < end")
