@@ -59,7 +59,6 @@ def run_store(
     new_rows = ingest_new_pages(
         spark, pages, jobs_path, topic,
         seed=read_table(spark, stored, "job_history") if stored else None,
-        ledger=os.path.join(root, "ingested-pages"),
     )
 
     postings = stream_topic(spark, topic)

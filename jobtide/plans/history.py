@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators import history as hops
 from jobtide.operators import imputation, matching
+from jobtide.operators import pay_factors as factors
 from jobtide.sources.tables import read_table
 
 DEFAULT_DAY = "2025-01-15"
@@ -180,3 +181,8 @@ def impute_unstated_salary(spark: SparkSession, data_dir: str) -> DataFrame:
 def salary_by_title_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stated maximum pay per seniority word learned from titles, board and month."""
     return imputation.salary_by_title_level(_jobs(spark, data_dir))
+
+
+def pay_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each title word, place, board and year of experience raises or lowers pay."""
+    return factors.pay_factors(_jobs(spark, data_dir))

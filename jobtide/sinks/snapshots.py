@@ -1,26 +1,24 @@
 """Upserting report rows into the daily snapshot tables.
 
-A snapshot table is Parquet partitioned by the month of ``query_date``.  An
-upsert for one processing date touches only that month's partition: it reads
-the partition (partition pruning), replaces the processing date's rows whose
-key arrives again, adds new keys with fresh ids, and writes the month back
-with dynamic partition overwrite, leaving every other month as it was.  Keys
-match null-safely.  Replaying the same rows finds every key present and
-rewrites the partition unchanged, so the upsert is idempotent.  One writer
-per table at a time.
+A snapshot table is Parquet in parts by the month of ``query_date``.  An upsert for
+one processing date touches only that month: it replaces the processing date's rows
+whose key arrives again, adds new keys with fresh ids, and writes the month anew.
+The new month takes the old one's place in one step (``sinks.commits``), so a run that
+is killed leaves the table as it was.  Keys match null-safely.  Replaying the same
+rows finds every key present and leaves the same rows, so the upsert is idempotent.
+One writer per table at a time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from jobtide.operators.ids import assign_ids
 from jobtide.operators.snapshots import MEASURES, TARGET_KEYS
+from jobtide.sinks.commits import commit, folders, read_folders, read_log, write_parts
 
 SNAPSHOT_TABLES = {"address": "address_snapshots", "source": "source_snapshots", "exp": "exp_snapshots"}
-PARTITION_COLUMN = "query_month"
 
 
 def snapshot_columns(target: str) -> list[str]:
@@ -34,41 +32,19 @@ def snapshot_schema(target: str) -> str:
     return f"id bigint, query_date date, {key} {kind}, {measures}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
-
-def _write(df: DataFrame, path: str, target: str, mode: str) -> None:
-    (
-        df.select(*snapshot_columns(target))
-        .withColumn(PARTITION_COLUMN, F.trunc("query_date", "month"))
-        .sortWithinPartitions(PARTITION_COLUMN, "query_date", "id")
-        .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION_COLUMN)
-        .parquet(path)
-    )
+def _write(df: DataFrame, path: str, target: str) -> list[tuple[str, str]]:
+    return write_parts(df.select(*snapshot_columns(target)), path, F.trunc("query_date", "month"), ("query_date", "id"))
 
 
 def ensure_table(spark: SparkSession, path: str, target: str, seed: DataFrame | None = None) -> None:
     """Create the snapshot table at ``path`` if missing, from ``seed`` if given."""
-    if _exists(spark, path):
-        return
-    if seed is None:
-        seed = spark.createDataFrame([], snapshot_schema(target))
-    _write(seed, path, target, "append")
-
-
-def _table(spark: SparkSession, path: str, target: str) -> DataFrame:
-    return spark.read.schema(f"{snapshot_schema(target)}, {PARTITION_COLUMN} date").parquet(path)
+    if seed is not None and not read_log(spark, path):
+        commit(spark, path, _write(seed, path, target))
 
 
 def read_snapshots(spark: SparkSession, path: str, target: str) -> DataFrame:
-    return _table(spark, path, target).select(*snapshot_columns(target))
+    """The newest version of the table; without one, no rows."""
+    return read_folders(spark, snapshot_schema(target), folders(path, read_log(spark, path)).values())
 
 
 def upsert_snapshots(
@@ -84,9 +60,8 @@ def upsert_snapshots(
     key, kind = TARGET_KEYS[target]
     day = F.lit(run_date).cast("date")
     incoming = latest.select(F.col("dim").cast(kind).alias(key), *MEASURES)
-    table = _table(spark, path, target)
-    month = table.where(F.col(PARTITION_COLUMN) == F.trunc(day, "month")).select(*snapshot_columns(target))
-    month = month.checkpoint(eager=True)
+    parts, part = folders(path, read_log(spark, path)), f"{run_date[:7]}-01"
+    month = read_folders(spark, snapshot_schema(target), [parts.get(part, [])]).checkpoint(eager=True)
     current = month.where(F.col("query_date") == day)
     other_days = month.where(~F.col("query_date").eqNullSafe(day))
 
@@ -102,7 +77,7 @@ def upsert_snapshots(
         matched_ids.alias("m"), F.col(f"i.{key}").eqNullSafe(F.col(f"m.{key}")), "left"
     ).select(F.col("m.id").alias("id"), F.col(f"i.{key}").alias(key), *[F.col(f"i.{m}") for m in MEASURES])
 
-    max_id = table.agg(F.max("id")).first()[0] or 0
+    max_id = read_folders(spark, snapshot_schema(target), parts.values()).agg(F.max("id")).first()[0] or 0
     fresh = assign_ids(
         with_old_ids.where(F.col("id").isNull()).drop("id"), int(max_id), order_by=[F.col(key).asc_nulls_first()]
     )
@@ -114,4 +89,4 @@ def upsert_snapshots(
         .unionByName(replaced.withColumn("query_date", day).select(*cols))
         .unionByName(fresh.withColumn("query_date", day).select(*cols))
     )
-    _write(new_month, path, target, "overwrite")
+    commit(spark, path, _write(new_month, path, target), replaced=[part])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jobtide.operators import pages as pops
 from jobtide.plans.daily_run import run_day
 from jobtide.plans.ingest import append_cards, ingest_pages
+from jobtide.sinks.jobs_table import read_jobs
 from jobtide.sinks.snapshots import read_snapshots, upsert_snapshots, ensure_table
 from jobtide.operators import snapshots as sops
 from jobtide.sources.topics import stream_topic
@@ -30,7 +31,7 @@ def test_ingest_appends_and_publishes(spark, sf_small):
     top = history.agg(F.max("id")).first()[0]
     ids = [r.id for r in new_rows.select("id").collect()]
     assert len(set(ids)) == len(ids) and min(ids) > top
-    table = spark.read.parquet(os.path.join(root, "jobs"))
+    table = read_jobs(spark, os.path.join(root, "jobs"))
     assert table.count() == history.count() + cards
     messages = spark.read.parquet(os.path.join(root, "topic")).collect()
     assert len(messages) == cards

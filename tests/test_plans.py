@@ -54,6 +54,8 @@ def test_day_read_prunes_month_partitions(spark, sf_small):
     ensure_jobs_table(spark, path, spark.read.parquet(f"{sf_small}/job_history.parquet"))
     day = read_jobs_for_day(spark, path, "2025-01-15")
     plan = _plan(day)
-    assert "PartitionFilters: [isnotnull(query_month" in plan and "(query_month" in plan
+    # The scan lists the files of the day's month alone.
+    assert {f.split("/part=")[1].split("/")[0] for f in day.inputFiles()} == {"2025-01-01"}
+    assert "PushedFilters: [IsNotNull(query_day), EqualTo(query_day," in plan
     expected = spark.read.parquet(f"{sf_small}/job_history.parquet").where("query_day = DATE'2025-01-15'").count()
     assert day.count() == expected

@@ -9,6 +9,7 @@ from jobtide.operators.history import job_ad_versions
 from jobtide.operators.messages import decode_postings
 from jobtide.operators.pages import card_job_links, listing_page_counts
 from jobtide.plans.daily_run import run_store
+from jobtide.sinks.jobs_table import read_jobs
 
 # Made-up listing pages in the boards' markup.
 CARD = '<div class="job-item-search-result" data-job-id=" {n} "><h3 class="title"><a href="/job/{n}"><span>Title {n}</span></a></h3></div>'
@@ -23,7 +24,7 @@ def _pages(spark, rows):
 
 def _counts(spark, root, out):
     totals = {(r.report, r.query_date.isoformat(), r.dim): r.total_jobs for r in out["snapshots"].collect()}
-    return out["new_rows"].count(), spark.read.parquet(f"{root}/jobs").count(), totals
+    return out["new_rows"].count(), read_jobs(spark, f"{root}/jobs").count(), totals
 
 
 def test_second_day_adds_only_the_new_page(spark):
