@@ -50,6 +50,9 @@ class WordEncoder:
         vocabulary = self._tokenizer.get_vocab()
         self._opens = np.zeros(max(vocabulary.values()) + 1, bool)
         self._opens[[n for token, n in vocabulary.items() if token.startswith("Ġ")]] = True
+        # In others the last token of each run of letters shows that it ends there.
+        self._closes = np.zeros(len(self._opens), bool)
+        self._closes[[n for token, n in vocabulary.items() if token.endswith("</w>")]] = True
         self.max_words, self.slice_bytes = max_words, slice_bytes
         self._reset()
 
@@ -83,6 +86,13 @@ class WordEncoder:
         if self._opens[self._mark[0]]:
             ids = np.asarray(self._whole(["".join(words)])[0], np.uint32)
             ends = np.append(np.flatnonzero(self._opens[ids])[1:], len(ids))
+        elif words[0][1:].isalpha() and self._closes.any():
+            ids = np.asarray(self._whole(["".join(words)])[0], np.uint32)
+            ends = np.flatnonzero(self._closes[ids]) + 1
+            if len(ends) != len(words):
+                # Lower-casing can split a letter; then each word is encoded alone.
+                parts = self._whole(words)
+                ids, ends = np.asarray([i for p in parts for i in p], np.uint32), np.cumsum([len(p) for p in parts])
         else:
             ids = np.asarray(self._whole([(" " + _MARK).join(words) + " " + _MARK])[0], np.uint32)
             after = np.flatnonzero(ids == self._mark[-1]) + 1
@@ -97,14 +107,16 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> None:
         """Append words (with their leading space, if any) to the table."""
-        plain = [w for w in words if w[:1] == " " and _MARK not in w]
+        letters = [w for w in words if w[:1] == " " and w[1:].isalpha()]
+        others = [w for w in words if w[:1] == " " and not w[1:].isalpha() and _MARK not in w]
         odd = [w for w in words if w[:1] != " " or _MARK in w]
         parts = [np.asarray(ids, np.uint32) for ids in self._whole(odd)]
         lengths = [len(p) for p in parts]
-        for i in range(0, len(plain), 2000):
-            ids, ends = self._joined(plain[i : i + 2000])
-            parts.append(ids)
-            lengths.extend(np.diff(ends, prepend=0).tolist())
+        for plain in (letters, others):
+            for i in range(0, len(plain), 2000):
+                ids, ends = self._joined(plain[i : i + 2000])
+                parts.append(ids)
+                lengths.extend(np.diff(ends, prepend=0).tolist())
         old, used = len(self._known), int(self._ends[len(self._known) - 1]) if self._known else 0
         ends = used + np.cumsum(lengths)
         while len(self._ends) < old + len(words):
@@ -114,7 +126,7 @@ class WordEncoder:
             self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
         self._ends[old : old + len(words)] = ends
         self._ids[used : ends[-1]] = np.concatenate(parts)
-        self._known.update(zip(odd + plain, range(old, old + len(words))))
+        self._known.update(zip(odd + letters + others, range(old, old + len(words))))
 
     def _rows(self, words: list[str]) -> np.ndarray:
         known = self._known
@@ -133,7 +145,7 @@ class WordEncoder:
         first = cut.offsets.to_numpy()[:-1] - cut.offsets[0].as_py()
         coded = cut.flatten().dictionary_encode()
         place = coded.indices.to_numpy()
-        vocabulary = coded.dictionary.to_pylist()
+        vocabulary = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         heads = place[first]
         rows = self._rows([" " + w for w in vocabulary])[place]
         rows[first] = self._rows([vocabulary[i] for i in heads])
