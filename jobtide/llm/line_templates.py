@@ -4,7 +4,9 @@ Lines that repeat with small changes, such as notices with a date or a name in
 them, share a template.  A tree of fixed depth finds it: a line goes down by its
 number of tokens, then by its leading tokens, numbers masked.  The lines of a
 leaf are generalised: at every position the leaf's usual token stands for the
-template, and lines that agree with it at most positions belong to it.
+template, and lines that agree with it at most positions belong to it.  The others
+form further templates by those of their tokens that recur at their places.  Very
+short lines are too alike for that and must recur as they are.
 
 A template is boilerplate when documents of different content carry it.  Copies
 of one document repeat all of its lines too, but they look alike as a whole;
@@ -21,7 +23,7 @@ from jobtide.operators.buckets import small
 
 #: Leading tokens that choose a leaf.
 DEPTH = 3
-#: Shorter lines recur by chance and are no evidence of a template.
+#: Shorter lines have no template but themselves.
 MIN_TOKENS = 4
 #: Documents of different content that make a recurring template boilerplate.
 MIN_DOCS = 8
@@ -41,18 +43,19 @@ def _masked(line: Column) -> Column:
     return F.regexp_replace(F.trim(line), "[0-9]+", "0")
 
 
-def _leaf(words: Column) -> Column:
-    return F.when(F.size(words) >= MIN_TOKENS, F.xxhash64(F.size(words), F.slice(words, 1, DEPTH)))
+def _leaf(words: Column, line: Column) -> Column:
+    exact = F.trim(line)
+    return F.when(F.size(words) >= MIN_TOKENS, F.xxhash64(F.size(words), F.slice(words, 1, DEPTH))).when(exact != "", F.xxhash64(exact))
 
 
 def _parsed(docs: DataFrame) -> DataFrame:
     """One row for each line that reaches a leaf; equal rows of ``docs`` once."""
 
-    def parse(masked: Column) -> Column:
-        leaf = once(F.split(masked, " "), _leaf)
+    def parse(masked: Column, line: Column) -> Column:
+        leaf = once(F.split(masked, " "), lambda words: _leaf(words, line))
         return F.struct(leaf.alias("leaf"), F.xxhash64(masked).alias("line"))
 
-    lines = F.transform(F.split("text", "\n"), lambda line: once(_masked(line), parse))
+    lines = F.transform(F.split("text", "\n"), lambda line: once(_masked(line), lambda masked: parse(masked, line)))
     # How a document looks as a whole: two of its leaves, chosen by their hashes.
     leaves = F.col("lines.leaf")
     return (
@@ -76,22 +79,26 @@ def _templates(docs: DataFrame, leaves: DataFrame) -> DataFrame:
     """``(leaf, line, template)`` for the distinct lines of some leaves."""
     texts = (
         docs.select(F.explode(F.split("text", "\n")).alias("raw"))
-        .select(_masked(F.col("raw")).alias("masked"))
-        .select("masked", once(F.split("masked", " "), _leaf).alias("leaf"))
+        .select("raw", _masked(F.col("raw")).alias("masked"))
+        .select("masked", once(F.split("masked", " "), lambda words: _leaf(words, F.col("raw"))).alias("leaf"))
         .join(small(leaves), "leaf")
         .groupBy("leaf", "masked")
         .agg(F.count(F.lit(1)).alias("n"))
         .select("leaf", "n", F.xxhash64("masked").alias("line"), F.posexplode(F.split("masked", " ")).alias("pos", "token"))
         .checkpoint()
     )
-    usual = (
-        texts.groupBy("leaf", "pos", "token")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("leaf", "pos")
-        .agg(F.max_by("token", F.struct("n", "token")).alias("usual"))
+    tokens = texts.groupBy("leaf", "pos", "token").agg(F.sum("n").alias("n")).checkpoint()
+    usual = tokens.groupBy("leaf", "pos").agg(F.max_by("token", F.struct("n", "token")).alias("usual"))
+    known = tokens.join(usual, ["leaf", "pos"]).select(
+        "leaf", "pos", "token", (F.col("token") == F.col("usual")).alias("is_usual"), (F.col("n") >= MIN_DOCS).alias("recurs")
     )
-    alike = texts.join(usual, ["leaf", "pos"]).groupBy("leaf", "line").agg(F.avg((F.col("token") == F.col("usual")).cast("int")).alias("share"))
-    return alike.select("leaf", "line", F.when(F.col("share") >= SIMILARITY, F.col("leaf")).otherwise(F.col("line")).alias("template"))
+    # A further template: the recurring tokens with their places.
+    mark = F.when(F.col("recurs"), F.xxhash64("pos", "token"))
+    alike = texts.join(small(known.checkpoint()), ["leaf", "pos", "token"]).groupBy("leaf", "line").agg(
+        F.avg(F.col("is_usual").cast("int")).alias("share"), F.bit_xor(mark).alias("marks")
+    )
+    template = F.when(F.col("share") >= SIMILARITY, F.col("leaf")).otherwise(F.xxhash64("leaf", "marks"))
+    return alike.select("leaf", "line", template.alias("template"))
 
 
 def drop_boilerplate_lines(docs: DataFrame) -> DataFrame:

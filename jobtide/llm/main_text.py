@@ -1,17 +1,20 @@
 """The main text of web pages, by the distribution of text over their blocks.
 
-Markup is stripped into blocks of text, one for each paragraph-like element.
-Where the markup names an article, its blocks are the text.  Elsewhere each
-block's length, links and page furniture not counted, is summed over a sliding
-window of blocks.  The article lies between the point where those sums
-surge and the point where they dive for good; everything between the two is
-kept, short paragraphs included, except the furniture that stands inside it.
+Markup is stripped into blocks of text, one for each paragraph-like element.  Each
+block's length, links and page furniture not counted, is summed over a sliding window
+of blocks.  The article lies between the point where those sums surge and the point
+where they dive for good; everything between the two is kept, short paragraphs
+included, except the furniture that stands inside it.
+
+Where the markup names articles, text outside them has no weight, and an article that
+the window meets is kept to its ends.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*>|</?[a-zA-Z](?:[^>\"']|\"[^\"]*\"|'[^']*')*>", re.S)
+_OTHER = r"<!--.*?(?:-->|\Z)|<!\[CDATA\[.*?(?:\]\]>|\Z)|<[!?][^>]*(?:>|\Z)"
+_TOKEN = re.compile(rf"{_OTHER}|</?[a-zA-Z](?:[^>\"']|\"[^\"]*\"|'[^']*')*+>|(</?[a-zA-Z][^>]*(?:>|\Z))", re.S)
+#: As above, where quotes no longer pair up.
+_UNQUOTED = re.compile(rf"{_OTHER}|</?[a-zA-Z][^>]*(?:>|\Z)", re.S)
 _NAME = re.compile(r"</?([a-zA-Z][\w:-]*)")
 _HINTS = re.compile(r"\b(?:class|id|role|hidden|aria-hidden|itemprop|style)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.I)
 _SPACE = re.compile(r"\s+")
@@ -43,8 +49,15 @@ FURNITURE_WORDS = frozenset(
     "notification pager pagination popup promo promoted promotion related replies reply search share sharing sidebar signup "
     "social sponsor sponsored subscribe subscription tags toolbar widget alert complementary contentinfo".split()
 )
-#: Words that name the article itself, whatever else the element is called.
-ARTICLE_WORDS = frozenset("article articlebody post entry content story main".split())
+#: Elements that hold sentences.  Their names tell their subject as often as their use,
+#: so only these words make them furniture.
+SENTENCES = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption dd".split())
+SENTENCE_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments cookie cookies consent notice notices promo promoted "
+    "sponsor sponsored newsletter".split()
+)
+#: Open elements that an end tag is compared with, and doubtful ones that a block remembers.
+NESTED = 64
 
 WINDOW = 3
 SURGE = 60
@@ -78,9 +91,21 @@ def _is_furniture(name: str, tag: str, in_article: bool) -> int:
         if key in ("class", "id", "role"):
             names.update(value.split())
             words.update(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1-\2", m[1] or m[2] or m[3] or "").lower()))
-    if not words & FURNITURE_WORDS or words & {"article", "articlebody"}:
+    furniture = SENTENCE_WORDS if name in SENTENCES else FURNITURE_WORDS
+    if not words & furniture or words & {"article", "articlebody"}:
         return 0
-    return 2 if names & FURNITURE_WORDS else 1
+    return 2 if names & furniture else 1
+
+
+def _tokens(page: str):
+    """The page's tags and comments in order, each character looked at a few times at most."""
+    at, pattern = 0, _TOKEN
+    while m := pattern.search(page, at):
+        if pattern is _TOKEN and m[1]:
+            # From here on a quote stays open up to the page's end.
+            pattern = _UNQUOTED
+        yield m
+        at = m.end()
 
 
 def blocks(page: str) -> list[Block]:
@@ -96,6 +121,9 @@ def blocks(page: str) -> list[Block]:
     doubtful: tuple[int, ...] = ()
     doubts = 0
     skip_until = ""
+    # Elements without a further end tag, and how many of each name are open.
+    endless: set[str] = set()
+    n_open: Counter[str] = Counter()
 
     def close() -> None:
         nonlocal linked
@@ -107,7 +135,7 @@ def blocks(page: str) -> list[Block]:
         linked = 0
 
     at = 0
-    for m in _TOKEN.finditer(page):
+    for m in _tokens(page):
         if skip_until:
             if m[0][:2] != "</" or _NAME.match(m[0])[1].lower() != skip_until:
                 continue
@@ -131,19 +159,25 @@ def blocks(page: str) -> list[Block]:
         if tag[1] == "/":
             if name == "a":
                 links = 0
-            for i in range(len(stack) - 1, -1, -1):
+            lowest = max(0, len(stack) - NESTED) if name in INLINE else 0
+            for i in range(len(stack) - 1, lowest - 1 if n_open[name] else len(stack), -1):
                 if stack[i][0] == name:
                     if name in INLINE and any(s[0] not in INLINE for s in stack[i:]):
                         break
                     if name in INLINE and (stack[i][1] or stack[i][3]):
                         close()
+                    n_open.subtract(s[0] for s in stack[i:])
                     del stack[i:]
                     furniture, article, doubtful = stack[-1][1:] if stack else (False, 0, ())
                     break
             continue
         if name in RAW:
-            end = re.compile(rf"</{name}\s*>", re.I).search(page, m.end()) if tag[-2] != "/" else None
-            if end:
+            end = None
+            if tag[-2] != "/" and name not in endless:
+                end = re.compile(rf"</{name}\s*>", re.I).search(page, m.end())
+            if not end:
+                endless.add(name)
+            else:
                 skip_until = name
                 at = end.start()
             continue
@@ -156,17 +190,18 @@ def blocks(page: str) -> list[Block]:
             continue
         if own and not (furniture or doubtful) and name in INLINE:
             close()
-        if name in ("article", "main") and not furniture:
+        if name in ("article", "main") and not furniture and not article:
             articles += 1
             article = articles
         if name in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack and stack[-1][0] == name:
-            stack.pop()
+            n_open[stack.pop()[0]] -= 1
             furniture, doubtful = (stack[-1][1], stack[-1][3]) if stack else (False, ())
         furniture = furniture or own == 2
-        if own == 1:
+        if own == 1 and len(doubtful) < NESTED:
             doubts += 1
             doubtful = (*doubtful, doubts)
         stack.append((name, furniture, article, doubtful))
+        n_open[name] += 1
     if not skip_until:
         parts.append(page[at:])
     close()
@@ -182,31 +217,35 @@ def blocks(page: str) -> list[Block]:
 
 
 def main_text(page: str | None, window: int = WINDOW, surge: int = SURGE) -> str:
-    """The article's blocks, joined by an empty line: all of them where the markup
-    names an article, else those between surge and dive."""
+    """The blocks between surge and dive, joined by an empty line."""
     if not page:
         return ""
     found = blocks(page)
-    size: dict[int, int] = {}
-    for b in found:
-        if b.article and not b.furniture:
-            size[b.article] = size.get(b.article, 0) + len(b.text)
-    # Where the markup names articles, only the one with most text counts, its
-    # links too; elsewhere links are taken for menus.
-    if size:
-        chosen = max(size, key=lambda a: (size[a], -a))
-        return "\n\n".join(b.text for b in found if not b.furniture and b.article == chosen)
-    lengths = np.array([0 if b.furniture else b.plain for b in found])
+    # An element named article that holds links alone is a list of other articles.
+    named = {b.article for b in found if b.article and b.plain and not b.furniture}
+    lengths = np.array([0 if b.furniture or named and b.article not in named else len(b.text) if named else b.plain for b in found], int)
     if not lengths.any():
         return ""
-    sums = np.convolve(lengths, np.ones(window, int))[window - 1 :]
-    dense = np.flatnonzero((sums >= min(surge, sums.max())) & (lengths > 0))
-    start, end = int(dense[0]), int(dense[-1])
+    sums = np.convolve(lengths, np.ones(window, int))
+    enough = min(surge, sums.max())
+    text = np.flatnonzero(lengths)
+    # Surge: the first block that with those after it has enough text.  Dive: the last one with those before it.
+    start = int(text[sums[text + window - 1] >= enough][0])
+    end = int(text[sums[text] >= enough][-1])
     while start and lengths[start - 1]:
         start -= 1
     while end + 1 < len(found) and lengths[end + 1]:
         end += 1
-    return "\n\n".join(b.text for b in found[start : end + 1] if not b.furniture)
+    # A sentence that only links part from the article still belongs to it.
+    after = end + 1
+    while not named and after < len(found) and not found[after].furniture:
+        if lengths[after] and found[after].text[-1] in ".!?\"'”’…":
+            end = after
+        after += 1
+    met = {found[i].article for i in range(start, end + 1)} & named
+    inside = [i for i, b in enumerate(found) if b.article in met]
+    start, end = min([start, *inside]), max([end, *inside])
+    return "\n\n".join(b.text for b in found[start : end + 1] if not b.furniture and (not named or b.article in named))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -229,3 +230,41 @@ def test_main_text_keeps_short_ends_of_an_article():
     aside = "<aside>Buy now</aside>"
     page = f"<article><h1>News</h1>{aside * 3}<p>{text}</p>{aside}<p>The end.</p></article><p>{text}</p>"
     assert main_text.main_text(page) == f"News\n\n{text}\n\nThe end."
+
+
+def test_short_lines_and_further_templates_of_a_leaf(spark):
+    texts = _texts(70, 12)
+    first, second = "This page was last edited on {} May by {}", "This page was viewed {} times since launch by {}"
+    rows = [(i, f"{t}\nAll rights reserved.\n\n{first.format(i, t.split()[0])}\n{t[::-1]}") for i, t in enumerate(texts[:40])]
+    rows += [(i, f"{t}\n{second.format(i, t.split()[0])}\n{t[::-1]}\n{i}") for i, t in enumerate(texts[40:60], 40)]
+    rows += [(100 + i, f"{texts[60]}\nOnly here.\n{texts[61]}") for i in range(50)]
+    found = {r.doc_id: r for r in line_templates.drop_boilerplate_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[i].text == f"{t}\n\n{t[::-1]}" for i, t in enumerate(texts[:40]))
+    assert all(found[i].text == f"{t}\n{t[::-1]}\n{i}" for i, t in enumerate(texts[40:60], 40))
+    assert all(found[100 + i].n_removed == 0 for i in range(50))
+
+
+LONG = "A paragraph of the article that goes on for quite a while, with one more clause."
+
+
+@pytest.mark.parametrize(
+    ("page", "expected"),
+    [
+        (f"<article><p>{LONG}</p><p class=search>How people search.</p></article>", [LONG, "How people search."]),
+        (f"<article><p>{LONG}</p></article><div class=ad>Buy</div><article><p>Part two. {LONG}</p></article>", [LONG, f"Part two. {LONG}"]),
+        (f"<main><h1>Headline</h1><article><p>{LONG}</p></article></main><p>Imprint of the site, at some length, with an address and more.</p>", ["Headline", LONG]),
+        (f"<div><p>{LONG}</p><ul>{'<li><a href=x>See this</a></li>' * 5}</ul><p>That is all.</p></div><footer>Contact.</footer>", [LONG, *["See this"] * 5, "That is all."]),
+        (f"<article><p>{LONG}</p></article>{'<article><a href=x>Other news</a></article>' * 3}", [LONG]),
+        (f"<div class=menu><a>One</a></div><div id=text>{LONG}<br>Next line</div>", [f"{LONG} Next line"]),
+    ],
+)
+def test_main_text_drops_nothing_else(page, expected):
+    # Page templates made up for the test.
+    assert main_text.main_text(f"<html><body>{page}</body></html>") == "\n\n".join(expected)
+
+
+@pytest.mark.parametrize("part", ["<a title=\"x'", "<script>", "<!", "<div>", "<div></p>", "<span class=ad><div></span>", "<div class=has-sidebar>", "<", "<p>x", "<!--"])
+def test_broken_markup_takes_linear_time(part):
+    started = time.process_time()
+    main_text.main_text(f"<p>{LONG}</p>" + part * (1_000_000 // len(part)))
+    assert time.process_time() - started < 6
