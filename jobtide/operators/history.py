@@ -235,3 +235,49 @@ def job_ad_versions(sightings: DataFrame) -> DataFrame:
         *job, "version", *[F.col(f"_content.{c}").alias(c) for c in AD_CONTENT], "first_day", "last_day", "days_seen",
         latest.alias("is_latest"),
     )
+
+
+def open_jobs_by_day(sightings: DataFrame) -> DataFrame:
+    """Per board and calendar day: jobs open, new and ending, and the pay in force.
+
+    A job is open from the first to the last day it was seen; between two sightings its
+    latest version stays in force.  Versions are not spread over their days: each adds
+    its jobs and pay where it starts and takes them away after it ends, and the days are
+    running totals of few changes.  Pay is summed to nine decimals, so totals return to
+    exactly 0; amounts from 10^28 on count as unpaid.
+    """
+    job = Window.partitionBy("source", "job_id").orderBy("version")
+    pay = F.col("max_salary")
+    amount = F.when((pay > 0) & (pay < float("inf")), pay.try_cast("decimal(38, 9)"))
+    versions = job_ad_versions(sightings).select(
+        "source", "first_day", "last_day", "is_latest", (F.col("version") == 1).cast("int").alias("first"), amount.alias("pay"),
+        F.when(F.col("is_latest"), F.col("last_day")).otherwise(F.date_sub(F.lead("first_day").over(job), 1)).alias("until"),
+    )
+    last, paid = F.col("is_latest").cast("int"), F.col("pay").isNotNull().cast("int")
+    names = ["day", "open_jobs", "new_jobs", "ending_jobs", "paid_jobs", "pay"]
+
+    def change(*values) -> Column:
+        return F.struct(*[(v if isinstance(v, Column) else F.lit(v)).alias(n) for n, v in zip(names, values)])
+
+    changes = versions.select(
+        "source",
+        F.inline(
+            F.array(
+                change(F.col("first_day"), F.col("first"), F.col("first"), 0, paid, F.col("pay")),
+                change(F.date_add("until", 1), -last, 0, 0, -paid, -F.col("pay")),
+                change(F.col("last_day"), 0, 0, last, 0, F.lit(None).cast("decimal(38, 9)")),
+            )
+        ),
+    )
+    bounds = versions.groupBy("source").agg(F.min("first_day").alias("lo"), F.max("last_day").alias("hi"))
+    days = bounds.select("source", F.explode(F.sequence("lo", "hi")).alias("day"))
+    by_day = changes.groupBy("source", "day").agg(*[F.sum(n).alias(n) for n in names[1:]])
+    so_far = Window.partitionBy("source").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    running = days.join(by_day, ["source", "day"], "left").select(
+        "source", "day", *["new_jobs", "ending_jobs"], *[F.sum(n).over(so_far).alias(n) for n in ("open_jobs", "paid_jobs", "pay")]
+    )
+    counts = ["open_jobs", "new_jobs", "ending_jobs", "paid_jobs"]
+    return running.na.fill(0, counts).select(
+        "source", "day", *[F.col(c).cast("bigint").alias(c) for c in counts],
+        F.when(F.col("paid_jobs") > 0, F.col("pay").cast("double") / F.col("paid_jobs")).alias("avg_max_salary"),
+    )

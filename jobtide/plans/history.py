@@ -49,6 +49,27 @@ FROM v GROUP BY source, job_id, version
 """
 
 
+def open_jobs_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market day by day: jobs open, new and ending per board, and their pay."""
+    return hops.open_jobs_by_day(read_table(spark, data_dir, "job_sightings"))
+
+
+OPEN_JOBS_BY_DAY_SQL = f"""
+WITH v AS ({JOB_AD_VERSIONS_SQL}),
+f AS (SELECT *, CASE WHEN is_latest THEN last_day
+        ELSE lead(first_day) OVER (PARTITION BY source, job_id ORDER BY version) - 1 END AS until FROM v),
+b AS (SELECT source, min(first_day) AS lo, max(last_day) AS hi FROM v GROUP BY source),
+d AS (SELECT source, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM b)
+SELECT d.source, d.day, count(f.job_id) AS open_jobs,
+  count(*) FILTER (f.version = 1 AND f.first_day = d.day) AS new_jobs,
+  count(*) FILTER (f.is_latest AND f.last_day = d.day) AS ending_jobs,
+  count(*) FILTER (f.max_salary > 0 AND isfinite(f.max_salary)) AS paid_jobs,
+  avg(f.max_salary) FILTER (f.max_salary > 0 AND isfinite(f.max_salary)) AS avg_max_salary
+FROM d LEFT JOIN f ON f.source = d.source AND d.day BETWEEN f.first_day AND f.until
+GROUP BY d.source, d.day
+"""
+
+
 def daily_job_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored postings per calendar day, 0 for days without any."""
     return hops.daily_job_count(_jobs(spark, data_dir))

@@ -27,6 +27,8 @@ PAIRS = [
     (messages.duplicate_posting_messages, messages.DUPLICATE_POSTING_MESSAGES_SQL),
     (messages.late_posting_messages, messages.LATE_POSTING_MESSAGES_SQL),
     (history.postings_for_day, history.POSTINGS_FOR_DAY_SQL),
+    (history.job_ad_versions, history.JOB_AD_VERSIONS_SQL),
+    (history.open_jobs_by_day, history.OPEN_JOBS_BY_DAY_SQL),
     (history.daily_job_count, history.DAILY_JOB_COUNT_SQL),
     (history.top_paid_jobs, history.TOP_PAID_JOBS_SQL),
     (history.dedupe_job_history, history.DEDUPE_JOB_HISTORY_SQL),
