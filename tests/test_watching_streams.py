@@ -8,11 +8,15 @@ import random
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobtide.sinks.jobs_table import JOBS_SCHEMA
 from jobtide.sources.positions import take_new_messages
+from jobtide.sources.topics import stream_topic
 from jobtide.streaming.alarms import read_alarms, start_lost_posting_alarm
+from jobtide.streaming.audit import audit_report_state
 from jobtide.streaming.crawls import latest_sessions, start_crawl_sessions
+from jobtide.streaming.reports import await_all, start_report_queries
 
 START = dt.datetime(2025, 1, 1)
 FETCHES = "crawl_id long, source string, page_no int, fetched_at timestamp"
@@ -95,3 +99,19 @@ def test_each_lost_posting_raises_one_alarm(spark):
         raised.append(sorted(r.id for r in read_alarms(spark, f"{folder}/alarms").collect()))
     # Alarms come while the streams go on; the last posting's time is not over yet.
     assert raised == [[], [3, 4, 5], [3, 4, 5]]
+
+
+def test_audit_finds_exactly_the_damaged_totals(spark, sf_small):
+    folder = _folder()
+    messages = spark.read.parquet(f"{sf_small}/posting_messages.parquet")
+    stream = stream_topic(spark, sf_small, file_glob="posting_messages.parquet")
+    await_all(start_report_queries(stream, f"{folder}/reports", f"{folder}/checkpoints"))
+    assert audit_report_state(spark, messages, f"{folder}/checkpoints").collect() == []
+    # One more posting, which the checkpoints have not seen.
+    value = '{"position":"a","company":"b","address":"Atlantis","source":"topcv","query_day":"2025-01-01","min_salary":1.5,"max_salary":2.5,"final_exp":77}'
+    extra = messages.limit(1).withColumn("value", F.lit(value).cast("binary"))
+    found = {(r.report, r.dim): r for r in audit_report_state(spark, messages.unionByName(extra), f"{folder}/checkpoints").collect()}
+    assert set(found) == {("address", "Atlantis"), ("source", "topcv"), ("exp", "77")}
+    new, old = found["address", "Atlantis"], found["source", "topcv"]
+    assert (new.kept_jobs, new.counted_jobs, new.counted_min, new.counted_max) == (None, 1, 1.5, 2.5)
+    assert old.counted_jobs == old.kept_jobs + 1
