@@ -176,8 +176,11 @@ class ToxicityModel:
 def fit_toxicity_model(toxic: list[str], clean: list[str], l2: float = 0.3) -> ToxicityModel:
     """Learn stems on half of the texts and weights on all of them.
 
-    The other half shows how far stems can be trusted on unseen text.
+    The other half shows how far stems can be trusted on unseen text.  Without toxic
+    texts there is nothing to learn, and every text scores near 0.
     """
+    if not toxic:
+        return ToxicityModel(learn_stems([], []), np.array([0.0] * 7 + [-5.0]))
     halves = [(toxic[i::2], clean[i::2]) for i in (0, 1)]
     xs, ys = [], []
     for i in (0, 1):

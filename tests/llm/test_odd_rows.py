@@ -126,3 +126,9 @@ def test_odd_vectors(spark):
     linked = {1: (2, 1), 5: (2, 1), 9: (2, 1)}
     assert found == {i: linked.get(i, (0, i)) for i, _ in rows}
     assert vector_links.link_vectors(vectors.where("vec_id < 0")).count() == 0
+
+
+@pytest.mark.parametrize("clean", [[], ["a kind text", "another one"]])
+def test_nothing_is_toxic_without_toxic_examples(docs, clean):
+    model = toxicity.fit_toxicity_model([], clean)
+    assert all(r.score < 0.1 for r in toxicity.score_toxicity(docs, model).collect())
