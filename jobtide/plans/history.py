@@ -7,10 +7,14 @@ the same results in DuckDB SQL for the tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtide.operators import history as hops
 from jobtide.operators import imputation, matching
 from jobtide.operators import pay_factors as factors
+from jobtide.operators.rolling import rolling_stats
+from jobtide.session import run_folder
+from jobtide.sinks.summaries import add_days, read_summaries
 from jobtide.sources.tables import read_table
 
 DEFAULT_DAY = "2025-01-15"
@@ -207,3 +211,16 @@ def salary_by_title_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def pay_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each title word, place, board and year of experience raises or lowers pay."""
     return factors.pay_factors(_jobs(spark, data_dir))
+
+
+def rolling_market_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per board and day, postings, employers and pay of the last 30 days.
+
+    The history up to the day before the last is summarised once; the last day is then
+    added as a daily run does, reading its own postings only.
+    """
+    jobs, path = _jobs(spark, data_dir), run_folder(spark, "day-summaries")
+    newest = F.lit(jobs.agg(F.max("query_day")).first()[0]).cast("date")
+    add_days(spark, path, jobs.where(F.col("query_day") < newest))
+    add_days(spark, path, jobs.where(F.col("query_day") == newest))
+    return rolling_stats(read_summaries(spark, path))
