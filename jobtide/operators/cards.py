@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import ascii_fold, strip_whitespace
@@ -41,6 +41,11 @@ def usd_salary_share(cards: DataFrame) -> DataFrame:
     )
 
 
+def title_terms(position: Column) -> Column:
+    """The words of a job title, folded and in lower case, repeats included."""
+    return F.regexp_extract_all(F.lower(ascii_fold(strip_whitespace(position))), F.lit(TERM_PATTERN), F.lit(0))
+
+
 def title_term_counts(cards: DataFrame) -> DataFrame:
     """Cards containing each title term, and its total occurrences.
 
@@ -48,16 +53,13 @@ def title_term_counts(cards: DataFrame) -> DataFrame:
     title), so the single shuffle carries at most one row per card and term
     and partial aggregation absorbs very common terms.
     """
-    terms = F.regexp_extract_all(
-        F.lower(ascii_fold(strip_whitespace(F.col("position")))), F.lit(TERM_PATTERN), F.lit(0)
-    )
     per_card = F.transform(
         F.array_distinct(F.col("_terms")),
         lambda t: F.struct(t.alias("term"), F.size(F.filter(F.col("_terms"), lambda x: x == t)).alias("n")),
     )
     return (
         cards.where(F.col("position").isNotNull())
-        .select(terms.alias("_terms"))
+        .select(title_terms(F.col("position")).alias("_terms"))
         .select(F.explode(per_card).alias("_t"))
         .groupBy(F.col("_t.term").alias("term"))
         .agg(F.count(F.lit(1)).alias("cards"), F.sum("_t.n").cast("bigint").alias("occurrences"))

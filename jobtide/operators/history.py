@@ -237,6 +237,25 @@ def job_ad_versions(sightings: DataFrame) -> DataFrame:
     )
 
 
+OPEN_DAYS = 7
+
+
+def open_jobs(sightings: DataFrame, days: int = OPEN_DAYS) -> DataFrame:
+    """The jobs open now, each with its latest content.
+
+    A job is open if it was last seen at most ``days`` days before its board's latest day;
+    rows without a job id count for that day too.
+    """
+    latest = sightings.groupBy("source").agg(F.max("query_day").alias("_latest"))
+    jobs = (
+        sightings.where("job_id is not null")
+        .groupBy("source", "job_id")
+        .agg(F.max_by(F.struct("query_day", *AD_CONTENT), F.struct("query_day", "sighting_id")).alias("_last"))
+        .select("source", "job_id", "_last.*")
+    )
+    return jobs.join(latest, "source").where(F.date_diff("_latest", "query_day") <= days).drop("_latest")
+
+
 def open_jobs_by_day(sightings: DataFrame) -> DataFrame:
     """Per board and calendar day: jobs open, new and ending, and the pay in force.
 

@@ -23,14 +23,20 @@ PERCENTILES = (0.25, 0.5, 0.75, 0.9)
 PERCENTILE_ACCURACY = 10000
 
 
-def salary_measures(count_col: str) -> list[Column]:
+def _filled(value: Column, weight: str | None) -> Column:
+    """Rows whose value is not NULL; with ``weight``, a row stands for that many."""
+    return F.count(value) if weight is None else F.coalesce(F.sum(F.when(value.isNotNull(), F.col(weight))), F.lit(0))
+
+
+def salary_measures(count_col: str, weight: str | None = None) -> list[Column]:
     """min of stated minimums, max of maximums, mean midpoint, non-NULL count."""
     mid = midpoint(F.col("min_salary"), F.col("max_salary"))
+    mean = F.avg(mid) if weight is None else F.try_divide(F.sum(mid * F.col(weight)), _filled(mid, weight))
     return [
         F.min(F.when(F.col("min_salary") > 0, F.col("min_salary"))).cast("double").alias("min_salary"),
         F.max("max_salary").cast("double").alias("max_salary"),
-        F.avg(mid).cast("double").alias("avg_salary"),
-        F.count(count_col).cast("bigint").alias("total_jobs"),
+        mean.cast("double").alias("avg_salary"),
+        _filled(F.col(count_col), weight).cast("bigint").alias("total_jobs"),
     ]
 
 
@@ -52,16 +58,17 @@ def exp_report(exploded: DataFrame) -> DataFrame:
     return salary_report(exploded, "exp")
 
 
-def grouped_reports(exploded: DataFrame) -> DataFrame:
+def grouped_reports(exploded: DataFrame, weight: str | None = None) -> DataFrame:
     """All three reports from one pass: ``report``, the three keys and the measures.
 
     Grouping sets read (and decode) the postings once.  Only the report's own
-    key is set; the count runs over that key.
+    key is set; the count runs over that key.  ``weight`` names a column with the
+    number of equal rows that each row stands for.
     """
     keys = list(REPORT_KEYS.values())
-    counts = [F.count(k).cast("bigint").alias(f"_n_{k}") for k in keys]
+    counts = [_filled(F.col(k), weight).cast("bigint").alias(f"_n_{k}") for k in keys]
     grouped = exploded.groupingSets([[k] for k in keys], *keys).agg(
-        *salary_measures(keys[0])[:-1], *counts, *[F.grouping(k).alias(f"_g_{k}") for k in keys]
+        *salary_measures(keys[0], weight)[:-1], *counts, *[F.grouping(k).alias(f"_g_{k}") for k in keys]
     )
 
     def of_report(value) -> Column:
@@ -76,10 +83,10 @@ def grouped_reports(exploded: DataFrame) -> DataFrame:
     )
 
 
-def all_reports(exploded: DataFrame) -> DataFrame:
+def all_reports(exploded: DataFrame, weight: str | None = None) -> DataFrame:
     """The three reports stacked: report, dim, min/max/avg salary, total_jobs."""
     dim = F.coalesce(*[F.col(k).cast("string") for k in REPORT_KEYS.values()])
-    return grouped_reports(exploded).select("report", dim.alias("dim"), *MEASURES)
+    return grouped_reports(exploded, weight).select("report", dim.alias("dim"), *MEASURES)
 
 
 def report_messages(exploded: DataFrame) -> DataFrame:
