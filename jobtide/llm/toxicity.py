@@ -5,9 +5,9 @@ lack.  A trie of the stems, intersected with Levenshtein automata, recognises
 words that start with a stem or with a misspelling of one; its states are made
 as words reach them, and most words die after two or three letters.
 
-What a hit means depends on its context, a window of words around it: a
-quoted or reported term weighs differently from one in running abuse.  The
-windows' counts feed a small logistic regression.
+What a hit means depends on its context: a term between an opening and a closing
+quotation mark weighs differently from one in running abuse, and so do terms that
+crowd in a window of words.  These counts feed a small logistic regression.
 """
 
 from __future__ import annotations
@@ -24,8 +24,11 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 
 from jobtide.llm.sampling import sampled_ids
 
-WORD = re.compile(r"[^\W\d_]+(?:['’][^\W\d_]+)*")
-QUOTES = "\"“”„«»‘`"
+# Digits and signs inside a word may stand for letters: "id1ot", "st*pid".
+WORD = re.compile(r"[^\W\d_](?:[^\W_]|['’*@$!](?=[^\W_]))*")
+# Opening and closing marks; a longer passage without a closing mark is no quotation.
+QUOTE_MARKS = ("\"\"", "“”", "„“", "«»", "‘’", "``")
+QUOTATION = re.compile("|".join(rf"(?<!\w){a}(?=\S)[^{a}\n]{{1,400}}?(?<=\S){b}(?!\w)" for a, b in QUOTE_MARKS))
 MIN_STEM, EDIT_FROM = 4, 5
 WINDOW = 8
 
@@ -154,11 +157,13 @@ class ToxicityModel:
         kinds = {w: k for w in set(WORD.findall(lowered)) if (k := self._automaton.match(w)) >= 0}
         if not kinds:
             return out
-        places, n = [], 0
+        quotations = [m.span() for m in QUOTATION.finditer(lowered)]
+        places, n, q = [], 0, 0
         for n, m in enumerate(WORD.finditer(lowered)):
             if m[0] in kinds:
-                around = lowered[max(0, m.start() - 2) : m.start()] + lowered[m.end() : m.end() + 2]
-                places.append((n, kinds[m[0]], any(q in around for q in QUOTES)))
+                while q < len(quotations) and quotations[q][1] <= m.start():
+                    q += 1
+                places.append((n, kinds[m[0]], q < len(quotations) and quotations[q][0] < m.start()))
         at = np.array([p[0] for p in places])
         dense = (np.searchsorted(at, at + WINDOW, "right") - np.searchsorted(at, at - WINDOW)).max()
         exact = sum(k == 0 and not q for _, k, q in places)
