@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from jobtide.plans.messages import _DECODED_SQL
 from jobtide.session import run_folder
-from jobtide.sources.topics import stream_topic
+from jobtide.sources.topics import stored_table, stream_topic
 from jobtide.streaming import crawls
 from jobtide.streaming import postings as sp
 from jobtide.streaming import reports as sr
@@ -117,7 +117,7 @@ def crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each board's page fetches split into crawls by their pauses."""
     root = run_folder(spark, "crawl-sessions")
     schema = "crawl_id bigint, source string, page_no int, fetched_at timestamp"
-    fetches = spark.readStream.schema(schema).option("pathGlobFilter", "listing_pages.parquet").parquet(data_dir)
+    fetches = spark.readStream.schema(schema).parquet(stored_table(data_dir, "listing_pages.parquet"))
     out = os.path.join(root, "sessions")
     crawls.start_crawl_sessions(fetches, out, os.path.join(root, "checkpoint")).awaitTermination()
     return crawls.latest_sessions(spark, out)

@@ -5,10 +5,12 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from jobtide.operators import messages as mops
 from jobtide.operators import reports as rops
+from jobtide.plans import streams
 from jobtide.sources.topics import MESSAGE_COLUMNS, stream_topic
 from jobtide.streaming import postings as sp
 from jobtide.streaming import reports as sr
@@ -113,3 +115,14 @@ def test_daily_counts_count_late_postings_in_their_day(spark):
            for r in sp.latest_rows(spark, out, ["query_day", "source"], sp.DAILY_COUNTS_SCHEMA).collect()}
     assert got[("2025-04-16", "topcv")] == (3, 3)
     assert got[("2025-04-16", "itviec")] == (1, 0)
+
+
+@pytest.mark.parametrize("name", ["crawl_sessions"])
+def test_tables_stored_as_part_files_are_streamed_whole(spark, sf_small, name):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for table in ("posting_messages.parquet", "listing_pages.parquet"):
+        spark.read.parquet(os.path.join(sf_small, table)).repartition(3).write.parquet(os.path.join(root, table))
+    query = getattr(streams, name)
+    parts, one_file = query(spark, root), query(spark, sf_small)
+    assert parts.count() == one_file.count() > 0
+    assert parts.exceptAll(one_file).isEmpty()
