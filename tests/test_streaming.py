@@ -117,7 +117,7 @@ def test_daily_counts_count_late_postings_in_their_day(spark):
     assert got[("2025-04-16", "itviec")] == (1, 0)
 
 
-@pytest.mark.parametrize("name", ["crawl_sessions", "stream_dedup_postings", "stream_daily_board_counts"])
+@pytest.mark.parametrize("name", ["crawl_sessions", "stream_dedup_postings", "stream_daily_board_counts", "stream_postings_to_history", "stream_address_report"])
 def test_tables_stored_as_part_files_are_streamed_whole(spark, sf_small, name):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     for table in ("posting_messages.parquet", "listing_pages.parquet"):
