@@ -7,7 +7,7 @@ counts per page, on pages from before and after the redesign.  A class that a se
 names is taken to be the later class whose traits agree most, and the selectors are read
 with the new names.  Pages need no pairing: any fetches from before and after will do.
 
-Pages are parsed where they are stored and reduced to counts per batch; only counts are
+Pages are parsed where they are stored and reduced to counts; only these are
 exchanged.  The result has one row per class in the selectors, whatever the data's size.
 """
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +25,8 @@ from jobtide.operators import pages as pops
 
 #: Traits in common, as a share of all traits of both, from which two names are one class.
 LEAST_AGREEMENT = 0.2
+#: A task hands its counts on when it has so many.
+COUNTS_AT_ONCE = 50_000
 TRAITS_SCHEMA = "source string, name string, trait string, n bigint"
 ANY_ELEMENT = [(None, None, frozenset())]
 
@@ -60,21 +62,30 @@ def _traits(el: lh.Element) -> set[str]:
     return traits
 
 
-def _count_traits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        counts: Counter = Counter()
-        for source, html in zip(pdf["source"], pdf["html"]):
-            for el in lh.select_all(lh.parse(html), ANY_ELEMENT):
+def _counted(counts: Counter) -> pa.RecordBatch:
+    source, name, trait = zip(*counts) if counts else ((), (), ())
+    columns = {"source": source, "name": name, "trait": trait}
+    return pa.RecordBatch.from_pydict({k: pa.array(v, pa.string()) for k, v in columns.items()} | {"n": pa.array(counts.values(), pa.int64())})
+
+
+def _count_traits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts: Counter = Counter()
+    for batch in pops.few_pages(batches):
+        for source, html in zip(batch.column("source"), batch.column("html")):
+            for el in lh.select_all(lh.parse(html.as_py()), ANY_ELEMENT):
                 if el.classes:
                     traits = _traits(el)
-                    counts.update((source, name, trait) for name in el.classes for trait in traits)
-        yield pd.DataFrame([(*key, n) for key, n in counts.items()], columns=["source", "name", "trait", "n"])
+                    counts.update((source.as_py(), name, trait) for name in el.classes for trait in traits)
+        if len(counts) > COUNTS_AT_ONCE:
+            yield _counted(counts)
+            counts = Counter()
+    yield _counted(counts)
 
 
 def class_traits(pages: DataFrame) -> DataFrame:
     """``source, name, trait, rate``: how often a page has an element of the class with the trait."""
     read = pages.where("source is not null").select("source", "html")
-    counts = read.mapInPandas(_count_traits, TRAITS_SCHEMA).groupBy("source", "name", "trait").agg(F.sum("n").alias("n"))
+    counts = read.mapInArrow(_count_traits, TRAITS_SCHEMA).groupBy("source", "name", "trait").agg(F.sum("n").alias("n"))
     sizes = read.groupBy("source").agg(F.count(F.lit(1)).alias("pages"))
     return counts.join(sizes, "source").select("source", "name", "trait", (F.col("n") / F.col("pages")).alias("rate"))
 
