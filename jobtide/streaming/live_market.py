live_market_report: keep open jobs in a table, not in Python state

Symptom: Following about 30,000 jobs over four micro-batches took 12,074 CPU seconds a GB, 10,958 of them in Python.
Evidence: Spark called a Python function for every job in every micro-batch and built several small pandas tables for each call. The state also kept every job ever seen.
Fix: Each micro-batch stores the latest sighting of every open job and the next one starts from there, with joins and aggregations only. Jobs that closed are dropped, as a sighting that is late can only reopen a job or be ignored. Checkpoints of the former query cannot be continued; start on new folders.
Effect: at 1 GB of input CPU 1790 -> 323 s, shuffle 0.37 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.25 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8485 -> 493 s, shuffle 2.18 -> 1.97 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 1.43 GB, longest task 16 -> 23 s, peak JVM execution memory of a task 1510 -> 1510 MB; with hot keys, at 1 GB of input CPU 2128 -> 340 s, shuffle 0.36 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.25 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -1,28 +1,23 @@
 """Pay and openings of the jobs open now, kept up while sightings of jobs stream in.
 
-The state has one entry per job: what it looked like when last seen.  A sighting that is
-newer takes the former content back from the totals and adds the new one.  Totals are
-kept apart by the day on which jobs were last seen, so jobs that close leave the totals
-by dropping days; nothing looks for them.  Each micro-batch writes the totals anew, in a
-folder of its own, from those of the batch before: they hold one row per distinct place,
-experience and pay of a board's open jobs, not one per job.  A batch that is replayed after
-a failure replaces its folder, so nothing counts twice.
-
-Sightings may arrive in any order.  A job's entry stays after it closed, as an old sighting
-of it may still come.
+Every micro-batch writes the latest sighting of each open job, from its own sightings and
+those that the batch before has written, and the totals over them.  So a changed job counts
+with its latest content only, and a job that closed is neither counted nor kept.  Each batch
+writes to folders of its own.  A batch that is replayed after a failure replaces them, so
+nothing counts twice.
+
+Sightings may arrive in any order: one of a job that closed and is no longer kept either
+opens it again or is as old as the job.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from jobtide.functions.text import ascii_fold
 from jobtide.operators import messages as mops
@@ -34,77 +29,63 @@ SIGHTINGS_SCHEMA = (
     "min_salary double, max_salary double, experience int"
 )
 CONTENT = ("address", "min_salary", "max_salary", "experience")
-CONTENT_SCHEMA = "address string, min_salary double, max_salary double, experience int"
-SEEN_SCHEMA = "source string, job_id string, day int, sighting_id bigint, content string"
-CHANGES_SCHEMA = "source string, day int, content string, n bigint"
 TOTALS_KEY = ("source", "last_day", "address_cleaned", "final_exp", "min_salary", "max_salary")
 TOTALS_SCHEMA = (
     "source string, last_day date, address_cleaned string, final_exp int, min_salary double, max_salary double, n bigint"
 )
+#: Beside the totals; readers of the totals pass over names that begin so.
+OPEN_JOBS = "_open_jobs"
 
 
-def _latest_of_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Only the latest sighting of each job moves on, so that no job floods one task."""
-    for pdf in batches:
-        yield pdf.sort_values(["day", "sighting_id"]).drop_duplicates(["source", "job_id"], keep="last")
+def _latest_sightings(sightings: DataFrame) -> DataFrame:
+    """Of each job its latest sighting; a board's rows without a job id count as one job.
 
+    Of two that are equally late, the one that is ``known`` from an earlier batch stays.
+    """
+    last = F.max(F.struct("query_day", "sighting_id", "known", *CONTENT)).alias("last")
+    return sightings.groupBy("source", "job_id").agg(last).select("source", "job_id", "last.*").drop("known")
 
-def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What a job's sightings take from the totals and add to them."""
-    source, job_id = key
-    day, sighting_id, content = max((row for pdf in batches for row in zip(pdf["day"], pdf["sighting_id"], pdf["content"])), key=lambda row: row[:2])
-    day, sighting_id = int(day), int(sighting_id)
-    changes = []
-    if job_id is None:
-        changes.append((source, day, None, 0))
-    elif not state.exists or state.get[:2] < (day, sighting_id):
-        if state.exists:
-            changes.append((source, state.get[0], state.get[2], -1))
-        changes.append((source, day, content, 1))
-        state.update((day, sighting_id, content))
-    yield pd.DataFrame(changes, columns=["source", "day", "content", "n"])
+
+def _totals(jobs: DataFrame) -> DataFrame:
+    """Jobs by board, last day, place, experience and pay."""
+    # A job without a place is in no report, and a row without a job id only tells a day.
+    counts = F.col("job_id").isNotNull()
+    places = F.when(counts, mops.location_fragments(ascii_fold(F.col("address"))))
+    return (
+        jobs.select(
+            "source", F.col("query_day").alias("last_day"), F.explode_outer(places).alias("address_cleaned"),
+            F.col("experience").alias("final_exp"), "min_salary", "max_salary",
+            (counts & F.col("address").isNotNull()).cast("bigint").alias("n"),
+        )
+        .groupBy(*TOTALS_KEY)
+        .agg(F.sum("n").alias("n"))
+    )
 
 
 def _totals_writer(root: str, days: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        content = F.from_json("content", CONTENT_SCHEMA)
-        jobs = batch.select("source", F.date_from_unix_date("day").alias("last_day"), "n", content.alias("c"))
-        places = F.when(F.col("n") != 0, mops.location_fragments(ascii_fold(F.col("c.address"))))
-        changed = jobs.select(
-            "source", "last_day", F.explode_outer(places).alias("address_cleaned"), F.col("c.experience").alias("final_exp"),
-            "c.min_salary", "c.max_salary",
-            # A job without a place is in no report, but its day counts.
-            F.when(F.col("c.address").isNull(), 0).otherwise(F.col("n")).cast("bigint").alias("n"),
-        )
+        spark, folder = batch.sparkSession, os.path.join(root, OPEN_JOBS, f"batch={batch_id}")
+        sightings = batch.withColumn("known", F.lit(False))
         if batch_id > 0:
-            former = batch.sparkSession.read.schema(TOTALS_SCHEMA).parquet(os.path.join(root, f"batch={batch_id - 1}"))
-            changed = changed.unionByName(former)
-        totals = changed.groupBy(*TOTALS_KEY).agg(F.sum("n").alias("n")).persist()
+            former = spark.read.schema(SIGHTINGS_SCHEMA).parquet(os.path.join(root, OPEN_JOBS, f"batch={batch_id - 1}"))
+            sightings = sightings.unionByName(former.withColumn("known", F.lit(True)))
+        jobs = _latest_sightings(sightings).persist()
         try:
-            latest = totals.groupBy("source").agg(F.max("last_day").alias("latest"))
-            current = totals.join(latest, "source").where(F.date_diff("latest", "last_day") <= days)
-            # Rows that add up to nothing stay only where they tell a board's latest day.
-            kept = current.where((F.col("n") != 0) | (F.col("last_day") == F.col("latest")))
-            kept.select(*TOTALS_KEY, "n").write.mode("overwrite").parquet(os.path.join(root, f"batch={batch_id}"))
+            latest = jobs.groupBy("source").agg(F.max("query_day").alias("latest"))
+            still_open = jobs.join(latest, "source").where(F.date_diff("latest", "query_day") <= days).drop("latest")
+            still_open.write.mode("overwrite").parquet(folder)
         finally:
-            totals.unpersist()
+            jobs.unpersist()
+        totals = _totals(spark.read.schema(SIGHTINGS_SCHEMA).parquet(folder))
+        totals.write.mode("overwrite").parquet(os.path.join(root, f"batch={batch_id}"))
 
     return write
 
 
 def start_live_market(sightings: DataFrame, totals: str, checkpoint: str, days: int = OPEN_DAYS) -> StreamingQuery:
     """Drain the stream of ``sightings`` into the totals of open jobs; started again, it goes on."""
-    seen = sightings.where("query_day is not null").select(
-        "source", "job_id", F.unix_date("query_day").alias("day"), "sighting_id", F.to_json(F.struct(*CONTENT)).alias("content")
-    )
-    changes = (
-        seen.mapInPandas(_latest_of_batch, SEEN_SCHEMA)
-        .groupBy("source", "job_id")
-        .applyInPandasWithState(
-            _changes, CHANGES_SCHEMA, "day int, sighting_id bigint, content string", "update", GroupStateTimeout.NoTimeout
-        )
-    )
-    writer = changes.writeStream.outputMode("update").foreachBatch(_totals_writer(totals, days))
+    columns = ("sighting_id", "source", "query_day", "job_id", *CONTENT)
+    writer = sightings.where("query_day is not null").select(*columns).writeStream.foreachBatch(_totals_writer(totals, days))
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 

@@ -9,7 +9,7 @@ from jobtide.functions.text import ascii_fold
 from jobtide.operators.history import open_jobs
 from jobtide.operators.messages import explode_locations
 from jobtide.operators.reports import all_reports
-from jobtide.streaming.live_market import SIGHTINGS_SCHEMA, live_reports, start_live_market
+from jobtide.streaming.live_market import OPEN_JOBS, SIGHTINGS_SCHEMA, live_reports, start_live_market
 from tests.compare import assert_same, duck, spark_rows
 
 OPEN_JOBS_SQL = """
@@ -67,3 +67,26 @@ def test_changed_and_closed_jobs_are_withdrawn(spark, tmp_path):
         assert seen[-1] == _expected(spark.read.parquet(landing))
     places = [{r[1]: r[5] for r in rows if r[0] == "address"} for rows in seen]
     assert places == [{"Ha Noi": 2, "Da Nang": 1}, {"Ha Noi": 1, "Hue": 1}, {"Hue": 1}, {"Hue": 1, "Ha Noi": 1}]
+
+
+def test_only_open_jobs_are_kept(spark, tmp_path):
+    # Sightings made up for the test.  Job a closes; later one of its old sightings arrives, then a recent one.
+    day, landing, root = dt.date(2024, 5, 1), str(tmp_path / "landing"), str(tmp_path)
+    kept = []
+    for i, (d, job) in enumerate([(0, "a"), (20, "b"), (3, "a"), (14, "a"), (14, None)]):
+        row = (i, "topcv", day + dt.timedelta(days=d), job, "Hà Nội", 1.0, 2.0, 1)
+        spark.createDataFrame([row], SIGHTINGS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        assert _run(spark, landing, root) == _expected(spark.read.parquet(landing))
+        jobs = spark.read.parquet(os.path.join(root, "totals", OPEN_JOBS, f"batch={i}"))
+        kept.append({r.job_id for r in jobs.collect()})
+    assert kept == [{"a"}, {"b"}, {"b"}, {"a", "b"}, {"a", "b", None}]
+
+
+def test_an_equally_late_sighting_changes_nothing(spark, tmp_path):
+    # Sightings made up for the test: the second repeats the id of the first with another place.
+    landing = str(tmp_path / "landing")
+    for place in ("Hà Nội", "Sapa"):
+        row = (1, "topcv", dt.date(2024, 5, 1), "a", place, 1.0, 2.0, 1)
+        spark.createDataFrame([row], SIGHTINGS_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        found = _run(spark, landing, str(tmp_path))
+        assert [r[1] for r in found if r[0] == "address"] == ["Ha Noi"]
